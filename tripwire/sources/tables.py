@@ -18,10 +18,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream: every new file is new input."""
+    """Read a table as a file stream: every new file is new input.
+
+    A table stored as a folder is watched as is; a table stored as one file
+    is watched in its parent folder through a file-name filter.
+    """
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    files = batch.inputFiles()
+    is_folder = any(f.rstrip("/") != path.rstrip("/") and "/" + name + ".parquet/" in f
+                    for f in files)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -35,20 +35,20 @@ def error_switch(facts: DataFrame, trigger: str = "error") -> DataFrame:
     """
     hit = F.coalesce(F.col("message").contains(trigger), F.lit(False)).cast("bigint")
     day = F.date_trunc("hour", "ts")
-    tagged = facts.withColumn("_hit", hit).withColumn("_day", day)
+    tagged = (facts.withColumn("_hit", hit).withColumn("_day", day)
+              .withColumn("_key", F.struct("user_name", "_day")))
     per_day = tagged.groupBy("user_name", "_day").agg(F.sum("_hit").alias("_n"))
     before = (Window.partitionBy("user_name").orderBy("_day")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_day.select("user_name", "_day",
+    offsets = per_day.select(F.struct("user_name", "_day").alias("_bkey"),
                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     inside = (Window.partitionBy("user_name", "_day").orderBy("ts", "seq")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = tagged.withColumn("_run", F.sum("_hit").over(inside))
-    joined = running.join(offsets, on=[running["user_name"].eqNullSafe(offsets["user_name"]),
-                                       running["_day"] == offsets["_day"]])
-    return joined.select(running["seq"], running["user_name"], running["message"],
-                         running["ts"], (F.col("_base") + F.col("_run")).alias("error_count"))
-
+    # Null-safe equality on the (user, hour) struct keeps the null user as a group.
+    joined = running.join(offsets, F.col("_key").eqNullSafe(F.col("_bkey")))
+    return joined.select("seq", "user_name", "message", "ts",
+                         (F.col("_base") + F.col("_run")).alias("error_count"))
 
 def inline_error_switch(spark: SparkSession, base_dir: str, trigger: str = "error") -> DataFrame:
     """Every message fires; from a user's first trigger on, the wording changes."""

@@ -68,42 +68,68 @@ def _type_of(df: DataFrame, expr: str) -> object:
     return df.select(F.lit(1).alias("__row__"), F.expr(expr).alias("__e__")).schema["__e__"].dataType
 
 
+def empty_facts(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of the fact schema, built on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])
+
+
+def _check_rule(facts: DataFrame, names: set[str], r: Rule) -> list:
+    """Structural checks of one rule; returns (label, expression, seen) entries
+    whose expressions still need analysis."""
+    seen = facts
+    checks = []
+    if r.window_kind is not None:
+        if r.window_kind == "sliding":
+            if not (r.window_seconds and r.window_seconds > 0
+                    and r.slide_seconds and r.slide_seconds > 0):
+                raise ValueError(f"{r.rule_name}: sliding needs positive window and slide")
+        elif r.window_kind == "trailing":
+            if not (r.window_seconds and r.window_seconds > 0):
+                raise ValueError(f"{r.rule_name}: trailing needs a positive window")
+        else:
+            raise ValueError(f"{r.rule_name}: unknown window_kind {r.window_kind!r}")
+        for k in r.group_keys:
+            if k not in names:
+                raise ValueError(f"{r.rule_name}: group key {k!r} is not a fact column")
+        if r.aggregate is not None:
+            agg_type = facts.agg(F.expr(r.aggregate).alias("agg_value")).schema[0].dataType
+            seen = facts.withColumn("agg_value", F.lit(None).cast(agg_type))
+    elif r.aggregate is not None:
+        facts.agg(F.expr(r.aggregate))
+    if r.prefilter is not None:
+        checks.append(("prefilter", r.prefilter, facts, True))
+    checks.append(("condition", r.condition, seen, True))
+    if r.message is not None:
+        checks.append(("message", r.message, seen, False))
+    return checks
+
+
 def check_version(spark: SparkSession, v: RuleVersion) -> RuleVersion:
-    """Analyse every expression of a version; sets ``valid`` and ``error``."""
+    """Analyse every expression of a version; sets ``valid`` and ``error``.
+
+    Expressions that see the same columns are analysed together in one
+    projection; only when that fails is each one analysed alone, to name it.
+    """
     try:
         schema = parse_schema(v.fact_schema_ddl or "")
         v.fact_schema = schema
-        facts = spark.createDataFrame([], schema)
+        facts = empty_facts(spark, schema)
         names = set(schema.fieldNames())
+        groups: dict[int, tuple[DataFrame, list]] = {}
         for r in v.rules:
-            seen = facts
-            if r.window_kind is not None:
-                if r.window_kind == "sliding":
-                    if not (r.window_seconds and r.window_seconds > 0
-                            and r.slide_seconds and r.slide_seconds > 0):
-                        raise ValueError(f"{r.rule_name}: sliding needs positive window and slide")
-                elif r.window_kind == "trailing":
-                    if not (r.window_seconds and r.window_seconds > 0):
-                        raise ValueError(f"{r.rule_name}: trailing needs a positive window")
-                else:
-                    raise ValueError(f"{r.rule_name}: unknown window_kind {r.window_kind!r}")
-                for k in r.group_keys:
-                    if k not in names:
-                        raise ValueError(f"{r.rule_name}: group key {k!r} is not a fact column")
-                if r.prefilter is not None and _type_of(facts, r.prefilter) != BooleanType():
-                    raise ValueError(f"{r.rule_name}: prefilter is not boolean")
-                if r.aggregate is not None:
-                    agg_type = facts.agg(F.expr(r.aggregate).alias("agg_value")).schema[0].dataType
-                    seen = facts.withColumn("agg_value", F.lit(None).cast(agg_type))
-            else:
-                if r.prefilter is not None and _type_of(facts, r.prefilter) != BooleanType():
-                    raise ValueError(f"{r.rule_name}: prefilter is not boolean")
-                if r.aggregate is not None:
-                    facts.agg(F.expr(r.aggregate))
-            if _type_of(seen, r.condition) != BooleanType():
-                raise ValueError(f"{r.rule_name}: condition is not boolean")
-            if r.message is not None:
-                _type_of(seen, r.message)
+            for label, text, seen, boolean in _check_rule(facts, names, r):
+                groups.setdefault(id(seen), (seen, []))[1].append((r, label, text, boolean))
+        for seen, items in groups.values():
+            try:
+                cols = [F.expr(text).alias(f"e{i}") for i, (_, _, text, _) in enumerate(items)]
+                types = [f.dataType for f in
+                         seen.select(F.lit(1).alias("__row__"), *cols).schema.fields[1:]]
+            except Exception:
+                types = [_type_of(seen, text) for _, _, text, _ in items]
+            for (r, label, _, boolean), t in zip(items, types):
+                if boolean and t != BooleanType():
+                    raise ValueError(f"{r.rule_name}: {label} is not boolean")
         v.valid, v.error = True, None
     except Exception as exc:  # analysis and parse errors of any kind
         v.valid, v.error = False, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"

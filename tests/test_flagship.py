@@ -10,7 +10,10 @@ def test_multi_ip_alert_batch_matches_reference(spark, sf001, duck):
     assert_same_rows(df, duck.sql(reference_sql("multi_ip_alert_batch")))
 
 
-def test_multi_ip_alert_plan_is_one_shuffle_without_python(spark, sf001):
+def test_multi_ip_alert_plan_stays_on_the_jvm_and_parallel(spark, sf001):
     plan = logins.multi_ip_alert_batch(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SinglePartition" not in plan
+    # pane distinct, window distinct, window aggregate: three keyed shuffles
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "PushedFilters" in plan and "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan

@@ -9,6 +9,7 @@ with a range frame; see ``trailing_aggregate`` for how they stay parallel.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,27 +26,50 @@ def _unpack(df: DataFrame, rest: list[str]) -> DataFrame:
                      F.col("w.end").alias("window_end"), *rest)
 
 
+def _pane_seconds(size_s: int, slide_s: int | None) -> int:
+    return gcd(size_s, slide_s or size_s)
+
+
 def sliding_distinct_set(df: DataFrame, ts: str, keys: list[str], value: str,
                          size_s: int, slide_s: int, count_name: str = "n_ips",
                          set_name: str = "ips") -> DataFrame:
     """Distinct values per key and window, sorted by code point.
 
-    Null values are ignored; groups without a value give no row.  The window
-    is part of the grouping key, so a hot key is spread over its windows, and
-    ``collect_set`` combines map-side before the shuffle.
+    Null values are ignored; groups without a value give no row.  Rows are
+    first reduced to distinct (pane, key, value), panes being the
+    ``gcd(size, slide)``-wide slices every window is made of; only those are
+    copied into their ``size / slide`` windows.  Each step is a hash
+    aggregate that combines map-side, and the window is part of every key,
+    so a hot key is spread over its panes and windows.
     """
-    grouped = (df.where(F.col(value).isNotNull())
-               .groupBy(_window(ts, size_s, slide_s).alias("w"), *keys)
-               .agg(F.collect_set(value).alias("_set")))
-    return _unpack(grouped, keys + [F.size("_set").cast("bigint").alias(count_name),
+    pane = _pane_seconds(size_s, slide_s)
+    panes = (df.where(F.col(value).isNotNull())
+             .select(F.window(ts, f"{pane} seconds").start.alias("_pane"), *keys, value)
+             .distinct())
+    per_window = panes.select(_window("_pane", size_s, slide_s).alias("w"), *keys, value) \
+        .distinct()
+    grouped = per_window.groupBy("w", *keys).agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.collect_list(value).alias("_set"))
+    return _unpack(grouped, keys + [F.col("_n").cast("bigint").alias(count_name),
                                     F.array_sort("_set").alias(set_name)])
 
 
 def sliding_count(df: DataFrame, ts: str, keys: list[str], size_s: int,
                   slide_s: int | None = None, name: str = "n") -> DataFrame:
-    """Rows per key and window; absent keys give no row (no zero counts)."""
-    grouped = (df.groupBy(_window(ts, size_s, slide_s).alias("w"), *keys)
-               .agg(F.count(F.lit(1)).alias(name)))
+    """Rows per key and window; absent keys give no row (no zero counts).
+
+    Counts are taken per pane first and summed into windows, so each input
+    row is read once instead of once per window it belongs to.
+    """
+    pane = _pane_seconds(size_s, slide_s)
+    if pane == size_s:
+        grouped = (df.groupBy(_window(ts, size_s).alias("w"), *keys)
+                   .agg(F.count(F.lit(1)).alias(name)))
+        return _unpack(grouped, keys + [name])
+    panes = (df.groupBy(F.window(ts, f"{pane} seconds").start.alias("_pane"), *keys)
+             .agg(F.count(F.lit(1)).alias("_c")))
+    grouped = (panes.groupBy(_window("_pane", size_s, slide_s).alias("w"), *keys)
+               .agg(F.sum("_c").cast("bigint").alias(name)))
     return _unpack(grouped, keys + [name])
 
 

@@ -89,3 +89,16 @@ def test_error_switch_running_count(spark):
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp, user_name string, message string")
     got = {r.seq: r.error_count for r in error_switch(df).collect()}
     assert got == {1: 0, 2: 1, 3: 1, 4: 0, 5: 1, 6: 0}
+
+
+def test_stored_sliding_rule_agrees_with_region_alert(spark, sf001):
+    from tripwire.plans import json_logins
+    stored = json_logins.rules_sliding_logins(spark, sf001)
+    keyed = stored.select("window_start", F.get_json_object("group_key", "$.userName").alias("u"),
+                          F.get_json_object("group_key", "$.region").alias("r"),
+                          F.col("agg_value").cast("bigint").alias("n"))
+    direct = json_logins.multi_ip_alert_by_region(spark, sf001).select(
+        "window_start", F.col("userName").alias("u"), F.col("region").alias("r"),
+        F.col("n_ips").alias("n"))
+    assert sorted(map(tuple, keyed.collect()), key=repr) == \
+        sorted(map(tuple, direct.collect()), key=repr)

@@ -64,3 +64,24 @@ def declared_facts(spark: SparkSession, base_dir: str, rule_set: str = "login_fa
         schema = parse_schema(versions[-1].fact_schema_ddl)
     objects = json_login_objects(spark, base_dir, records).rows
     return parse.declared_fact(objects, schema, ["topic", "partition", "offset", "timestamp"])
+
+
+def rules_sliding_logins(spark: SparkSession, base_dir: str,
+                         rule_set: str = "multi_ip") -> DataFrame:
+    """Stored sliding-window rules on JSON login facts.
+
+    The active version of ``rule_set`` supplies everything: the fact schema
+    the messages are typed by, and per rule the window and slide, grouping
+    keys, prefilter, aggregate (seen as ``agg_value``), condition and message.
+    One row per window, group and firing rule; ``group_key`` is the group's
+    key values as JSON.
+    """
+    from tripwire.rules.fire import fire_sliding
+    book = RuleBook.load(spark, read_table(spark, base_dir, "rule_versions")
+                         .where(F.col("rule_set") == rule_set))
+    version = book.active(rule_set)
+    if version is None:
+        raise ValueError(f"rule set {rule_set!r} has no valid version")
+    objects = json_login_objects(spark, base_dir).rows
+    facts = parse.declared_fact(objects, version.fact_schema, ["timestamp"]).rows
+    return fire_sliding(facts, version, "timestamp")

@@ -102,3 +102,14 @@ def test_stored_sliding_rule_agrees_with_region_alert(spark, sf001):
         F.col("n_ips").alias("n"))
     assert sorted(map(tuple, keyed.collect()), key=repr) == \
         sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_trailing_count_methods_agree(spark):
+    rows = [(1, 0, "a"), (2, 60, "a"), (3, 60, "b"), (4, 600, None), (5, 660, "a"), (6, 2000, "b"),
+            (7, 2000, None), (8, 2599, "b"), (9, 2600, "b")]
+    df = spark.createDataFrame([(s, at(t), k) for s, t, k in rows],
+                               "seq bigint, ts timestamp, k string")
+    for keys in ([], ["k"]):
+        copy = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="copy")
+        prefix = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="prefix")
+        assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, prefix.collect()))

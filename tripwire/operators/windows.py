@@ -172,8 +172,19 @@ def trailing_aggregate(df: DataFrame, ts: str, tie: list[str], keys: list[str],
 
 
 def trailing_count(df: DataFrame, ts: str, tie: list[str], keys: list[str],
-                   length_s: int, out: str = "event_count") -> DataFrame:
-    """Events of the trailing ``(t - L, t]`` up to each event, per key group."""
+                   length_s: int, out: str = "event_count", method: str = "auto") -> DataFrame:
+    """Events of the trailing ``(t - L, t]`` up to each event, per key group.
+
+    ``method``: ``copy`` partitions by (key, L-wide bucket) with one copy of
+    each event (one shuffle); ``prefix`` uses ``trailing_count_by_prefix``
+    (more shuffles, but partitions are one-second buckets).  ``auto`` picks
+    ``prefix`` without keys, where time is the only thing to split on, and
+    ``copy`` with keys, where (key, bucket) already splits a hot key.
+    """
+    if method == "auto":
+        method = "copy" if keys else "prefix"
+    if method == "prefix":
+        return trailing_count_by_prefix(df, ts, tie, keys, length_s, out=out)
     counted = trailing_aggregate(df, ts, tie, keys, length_s, "count(1)", out)
     return counted.withColumn(out, F.col(out).cast("bigint"))
 
@@ -184,3 +195,46 @@ def alive_as_of(df: DataFrame, ts: str, as_of: datetime, lifetime_s: int) -> Dat
     column the filter reaches the Parquet scan."""
     lower = as_of - timedelta(seconds=lifetime_s)
     return df.where((F.col(ts) > F.lit(lower)) & (F.col(ts) <= F.lit(as_of)))
+
+
+def trailing_count_by_prefix(df: DataFrame, ts: str, tie: list[str], keys: list[str],
+                             length_s: int, bucket_s: int = 1,
+                             out: str = "event_count") -> DataFrame:
+    """``trailing_count`` as a difference of prefix counts, for hot time spans.
+
+    For event ``e``: count = (events up to ``e`` in (ts, *tie) order) minus
+    (events with ts <= e.ts - L), both per key group.  Each event adds a probe
+    row at ``e.ts - L``; events and probes are cut into ``bucket_s``-wide
+    buckets, a running count inside each (key, bucket) gives local positions,
+    and a prefix over the small per-bucket totals lifts them to global ones.
+    No partition holds more than one bucket of one key, so a burst that puts
+    a third of all events into ten minutes is still spread over many tasks.
+    ``(keys, *tie)`` must identify an event.
+    """
+    length_us, width_us = int(length_s * 1_000_000), int(bucket_s * 1_000_000)
+    key = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
+    base = df.withColumn("_key", key).withColumn("_us", F.unix_micros(F.col(ts)))
+    events = base.withColumn("_kind", F.lit(0))
+    probes = base.select("_key", (F.col("_us") - F.lit(length_us)).alias("_us"), *tie,
+                         F.lit(1).alias("_kind"))
+    rows = (events.unionByName(probes, allowMissingColumns=True)
+            .withColumn("_b", F.floor(F.col("_us") / F.lit(width_us))))
+    inside = (Window.partitionBy("_key", "_b").orderBy("_us", "_kind", *tie)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_local", F.sum(1 - F.col("_kind")).over(inside))
+    totals = rows.groupBy("_key", "_b").agg(F.sum(1 - F.col("_kind")).alias("_n"))
+    before = (Window.partitionBy("_key").orderBy("_b")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = totals.select(F.col("_key").alias("_pkey"), F.col("_b").alias("_pb"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_p"))
+    placed = (rows.join(prefix, (F.col("_key") == F.col("_pkey")) & (F.col("_b") == F.col("_pb")))
+              .withColumn("_pos", F.col("_p") + F.col("_local")))
+    upto = placed.where(F.col("_kind") == 0).select(*df.columns, "_key", "_pos")
+    cut = placed.where(F.col("_kind") == 1).select(
+        F.col("_key").alias("_ckey"), *[F.col(c).alias(f"_c_{c}") for c in tie],
+        F.col("_pos").alias("_cpos"))
+    cond = F.col("_key") == F.col("_ckey")
+    for c in tie:
+        cond = cond & (F.col(c) == F.col(f"_c_{c}"))
+    return (upto.join(cut, cond)
+            .select(*df.columns, (F.col("_pos") - F.col("_cpos")).cast("bigint").alias(out)))

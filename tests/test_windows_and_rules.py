@@ -113,3 +113,12 @@ def test_trailing_count_methods_agree(spark):
         copy = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="copy")
         prefix = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="prefix")
         assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, prefix.collect()))
+
+
+def test_auto_method_switches_on_bucket_size(spark):
+    rows = [(i, i % 50) for i in range(40)]
+    df = spark.createDataFrame([(s, at(t)) for s, t in rows], "seq bigint, ts timestamp")
+    assert windows.largest_bucket(df, "ts", [], 600) == 40
+    small = windows.trailing_count(df, "ts", ["seq"], [], 600, max_bucket_rows=10)
+    large = windows.trailing_count(df, "ts", ["seq"], [], 600)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))

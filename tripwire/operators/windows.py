@@ -171,18 +171,33 @@ def trailing_aggregate(df: DataFrame, ts: str, tie: list[str], keys: list[str],
             .select(*df.columns, merge(F.col("_before"), F.col("_ties")).alias(out)))
 
 
+# Rows one (key, L-bucket) window partition may hold before trailing counts
+# switch to the prefix form; a sort of this many narrow rows fits one task.
+MAX_BUCKET_ROWS = 2_000_000
+
+
+def largest_bucket(df: DataFrame, ts: str, keys: list[str], length_s: int) -> int:
+    """Rows in the fullest (key, L-wide time bucket): a small aggregate job."""
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(int(length_s * 1_000_000)))
+    top = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")) \
+        .agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def trailing_count(df: DataFrame, ts: str, tie: list[str], keys: list[str],
-                   length_s: int, out: str = "event_count", method: str = "auto") -> DataFrame:
+                   length_s: int, out: str = "event_count", method: str = "auto",
+                   max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Events of the trailing ``(t - L, t]`` up to each event, per key group.
 
     ``method``: ``copy`` partitions by (key, L-wide bucket) with one copy of
     each event (one shuffle); ``prefix`` uses ``trailing_count_by_prefix``
-    (more shuffles, but partitions are one-second buckets).  ``auto`` picks
-    ``prefix`` without keys, where time is the only thing to split on, and
-    ``copy`` with keys, where (key, bucket) already splits a hot key.
+    (more shuffles, but partitions are one-second buckets).  ``auto`` measures
+    the fullest (key, bucket) first and takes ``copy`` while it holds at most
+    ``max_bucket_rows`` rows, ``prefix`` beyond.
     """
     if method == "auto":
-        method = "copy" if keys else "prefix"
+        big = largest_bucket(df, ts, keys, length_s) > max_bucket_rows
+        method = "prefix" if big else "copy"
     if method == "prefix":
         return trailing_count_by_prefix(df, ts, tie, keys, length_s, out=out)
     counted = trailing_aggregate(df, ts, tie, keys, length_s, "count(1)", out)

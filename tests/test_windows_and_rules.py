@@ -122,3 +122,20 @@ def test_auto_method_switches_on_bucket_size(spark):
     small = windows.trailing_count(df, "ts", ["seq"], [], 600, max_bucket_rows=10)
     large = windows.trailing_count(df, "ts", ["seq"], [], 600)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_stored_trailing_rules_same_either_form(spark, sf001):
+    from tripwire.plans.inputs import txn_events
+    from tripwire.plans.rule_jobs import load_book
+    from tripwire.rules.fire import fire_trailing
+    version = load_book(spark, sf001, "txn_burst").active("txn_burst")
+    events = txn_events(spark, sf001).rows
+    keep = ["partition", "offset", "customer_id"]
+    usual = fire_trailing(events, version, "ts", ["partition", "offset"], keep)
+    prefix = fire_trailing(events, version, "ts", ["partition", "offset"], keep,
+                           max_bucket_rows=0)
+
+    def rows(df):
+        return sorted((r.partition, r.offset, r.rule_name, round(r.agg_value, 6))
+                      for r in df.collect())
+    assert rows(usual) == rows(prefix)

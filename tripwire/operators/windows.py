@@ -214,7 +214,7 @@ def alive_as_of(df: DataFrame, ts: str, as_of: datetime, lifetime_s: int) -> Dat
 
 def trailing_count_by_prefix(df: DataFrame, ts: str, tie: list[str], keys: list[str],
                              length_s: int, bucket_s: int = 1,
-                             out: str = "event_count") -> DataFrame:
+                             out: str = "event_count", value: str | None = None) -> DataFrame:
     """``trailing_count`` as a difference of prefix counts, for hot time spans.
 
     For event ``e``: count = (events up to ``e`` in (ts, *tie) order) minus
@@ -224,32 +224,46 @@ def trailing_count_by_prefix(df: DataFrame, ts: str, tie: list[str], keys: list[
     and a prefix over the small per-bucket totals lifts them to global ones.
     No partition holds more than one bucket of one key, so a burst that puts
     a third of all events into ten minutes is still spread over many tasks.
-    ``(keys, *tie)`` must identify an event.
+    ``(keys, *tie)`` must identify an event.  With ``value`` the result is the
+    sum of that column instead (null when no non-null value is in range).
     """
     length_us, width_us = int(length_s * 1_000_000), int(bucket_s * 1_000_000)
     key = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
     base = df.withColumn("_key", key).withColumn("_us", F.unix_micros(F.col(ts)))
-    events = base.withColumn("_kind", F.lit(0))
+    # Decimal weights keep prefix differences of money exact.
+    weight = F.lit(1).cast("decimal(38,10)") if value is None else \
+        F.coalesce(F.col(value).cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
+    present = F.lit(1) if value is None else F.col(value).isNotNull().cast("int")
+    events = base.withColumn("_kind", F.lit(0)).withColumn("_w", weight) \
+        .withColumn("_c", present)
     probes = base.select("_key", (F.col("_us") - F.lit(length_us)).alias("_us"), *tie,
-                         F.lit(1).alias("_kind"))
+                         F.lit(1).alias("_kind"), F.lit(0).cast("decimal(38,10)").alias("_w"),
+                         F.lit(0).alias("_c"))
     rows = (events.unionByName(probes, allowMissingColumns=True)
             .withColumn("_b", F.floor(F.col("_us") / F.lit(width_us))))
     inside = (Window.partitionBy("_key", "_b").orderBy("_us", "_kind", *tie)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_local", F.sum(1 - F.col("_kind")).over(inside))
-    totals = rows.groupBy("_key", "_b").agg(F.sum(1 - F.col("_kind")).alias("_n"))
+    rows = (rows.withColumn("_local", F.sum("_w").over(inside))
+            .withColumn("_localc", F.sum("_c").over(inside)))
+    totals = rows.groupBy("_key", "_b").agg(F.sum("_w").alias("_n"), F.sum("_c").alias("_nc"))
     before = (Window.partitionBy("_key").orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
     prefix = totals.select(F.col("_key").alias("_pkey"), F.col("_b").alias("_pb"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_p"))
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_p"),
+                           F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_pc"))
     placed = (rows.join(prefix, (F.col("_key") == F.col("_pkey")) & (F.col("_b") == F.col("_pb")))
-              .withColumn("_pos", F.col("_p") + F.col("_local")))
-    upto = placed.where(F.col("_kind") == 0).select(*df.columns, "_key", "_pos")
+              .withColumn("_pos", F.col("_p") + F.col("_local"))
+              .withColumn("_posc", F.col("_pc") + F.col("_localc")))
+    upto = placed.where(F.col("_kind") == 0).select(*df.columns, "_key", "_pos", "_posc")
     cut = placed.where(F.col("_kind") == 1).select(
         F.col("_key").alias("_ckey"), *[F.col(c).alias(f"_c_{c}") for c in tie],
-        F.col("_pos").alias("_cpos"))
+        F.col("_pos").alias("_cpos"), F.col("_posc").alias("_cposc"))
     cond = F.col("_key") == F.col("_ckey")
     for c in tie:
         cond = cond & (F.col(c) == F.col(f"_c_{c}"))
-    return (upto.join(cut, cond)
-            .select(*df.columns, (F.col("_pos") - F.col("_cpos")).cast("bigint").alias(out)))
+    diff = F.col("_pos") - F.col("_cpos")
+    if value is None:
+        result = diff.cast("bigint")
+    else:
+        result = F.when(F.col("_posc") - F.col("_cposc") > 0, diff.cast("double"))
+    return upto.join(cut, cond).select(*df.columns, result.alias(out))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwire.llm import packing, plane_files
+from tripwire.llm import mixing, packing, plane_files, warc
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
 
@@ -31,3 +31,16 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     to = folder(spark, "token_files")
     files = plane_files.write_token_files(spark, docs, to, word_tokenizer())
     return plane_files.read_token_files(files, to)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read them back: type, size and digest of each record."""
+    to = folder(spark, "page_archives")
+    files = warc.write_archives(spark, read_table(spark, base_dir, "pages"), to)
+    return warc.read_archives(files, to)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mixing.mix(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "pieces")

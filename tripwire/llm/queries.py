@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwire.llm import mixing, packing, plane_files, warc
+from tripwire.llm import mixing, packing, plane_files, vectors, warc
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
 
@@ -44,3 +45,15 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mixing.mix(read_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "pieces")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.9, and which one of each linked group stays."""
+    return vectors.near_duplicates(read_table(spark, base_dir, "embeddings"), least=0.9)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best inner products, over all vectors, for every fiftieth vector id."""
+    rows = read_table(spark, base_dir, "embeddings").where(vectors.is_sound("embedding")).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return vectors.top_products(rows, F.col("vec_id") % 50 == 0, k=5)

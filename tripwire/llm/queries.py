@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import mixing, packing, plane_files, vectors, warc
+from tripwire.llm import mixing, packing, plane_files, toxicity, vectors, warc, web_text
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
 
@@ -57,3 +57,27 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_table(spark, base_dir, "embeddings").where(vectors.is_sound("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return vectors.top_products(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> dict:
+    """A model of ``labels.toxic``, from the documents that aren't held out."""
+    return toxicity.train(read_table(spark, base_dir, "documents"),
+                          read_table(spark, base_dir, "labels").where(~held_out()))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by a checksum of the id, is never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model learnt from the labelled ones."""
+    model = toxicity_model(spark, base_dir)
+    return (read_table(spark, base_dir, "documents")
+            .select("doc_id", held_out().alias("held_out"), toxicity.score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return web_text.extract(read_table(spark, base_dir, "pages"))

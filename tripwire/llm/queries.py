@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import mixing, packing, plane_files, toxicity, vectors, warc, web_text
+from tripwire.llm import (mixing, packing, plane_files, privacy, toxicity, vectors, warc,
+                          web_text)
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
 
@@ -81,3 +82,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     return web_text.extract(read_table(spark, base_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document has personal data, or words that give it away."""
+    found = privacy.find(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    counts = [F.expr(f"cast(size(filter(entities, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(privacy.listed("entities"), 256).alias("base_sha256"),
+                        F.concat_ws(",", F.nullif(privacy.listed("entities"), F.lit("")),
+                                    F.nullif(privacy.listed("terms"), F.lit(""))).alias("spans"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import (mixing, packing, plane_files, privacy, toxicity, vectors, warc,
+from tripwire.llm import (mixing, near_text, packing, plane_files, privacy, toxicity, vectors, warc,
                           web_text)
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
@@ -92,3 +92,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(privacy.listed("entities"), 256).alias("base_sha256"),
                         F.concat_ws(",", F.nullif(privacy.listed("entities"), F.lit("")),
                                     F.nullif(privacy.listed("terms"), F.lit(""))).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that are copies or near-copies, and which one of each stays."""
+    return near_text.near_copies(read_table(spark, base_dir, "documents"))

@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from pyspark import SparkFiles
 
 #: Words whose ids a worker keeps; beyond it the older half is forgotten.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -27,7 +27,7 @@ _CHARACTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enume
 _BYTES = str.maketrans({c: "".join(_CHARACTERS[b] for b in c.encode())
                         for c in map(chr, range(0xDF, 0x100))})
 #: Texts whose words are looked up at once.
-TOGETHER = 256
+TOGETHER = 512
 
 
 def _split(text: str | None) -> list[str]:
@@ -57,7 +57,7 @@ class TextEncoder:
 
     @staticmethod
     def _pack(encodings) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encodings]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encodings)]
 
     def _learn(self, words: list[str]) -> None:
         """Put the ids of ``words`` in ``self.new``."""
@@ -93,9 +93,14 @@ class TextEncoder:
             if len(self.new) > KEPT_WORDS:
                 self.old, self.new = self.new, {}
             missing = set().union(*words).difference(self.new)
-            again = {w: self.old[w] for w in missing.intersection(self.old)}
-            self.new |= again
-            self._learn([w for w in missing if w not in again])
+            unknown = []
+            for w in missing:
+                ids = self.old.get(w)
+                if ids is None:
+                    unknown.append(w)
+                else:
+                    self.new[w] = ids
+            self._learn(unknown)
             out += [b"".join(map(self.new.__getitem__, w)) for w in words]
         return out
 

@@ -84,3 +84,15 @@ def test_replace_range_bounds(spark):
     df = spark.createDataFrame([("abcdef",), ("abc",), ("ab",), ("αβγδεζ",)], "v string")
     got = [r[0] for r in df.select(replace_range(F.col("v"), 3, 5, "XY")).collect()]
     assert got == ["abcXYf", "abcXY", None, "αβγXYζ"]
+
+
+def test_only_one_strict_json_object_is_an_object(spark):
+    # Made-up message texts.
+    texts = ["{'id':1}", '{"id":1} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "[1]", "3",
+             "null", "", ' {"id": {"a": [1]}} ']
+    df = spark.createDataFrame(list(enumerate(texts)), "offset long, text string")
+    parsed = parse.parse_json_object(df, keep=["offset"])
+    assert [(r.offset, r.fields) for r in parsed.rows.collect()] == [(8, {"id": '{"a":[1]}'})]
+    assert {r.offset: r.reason for r in parsed.rejects.collect()} == {
+        0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_object",
+        5: "not_object", 6: "not_object", 7: "not_json"}

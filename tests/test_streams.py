@@ -2,13 +2,14 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
 from tripwire.plans import logins, messages, payments
 from tripwire.session import checkpoint_root
 from tripwire.sources.tables import read_table
-from tripwire.streaming import history, jobs
+from tripwire.streaming import history, jobs, rule_streams
 
 
 def parts_stream(spark, sf001, table, n=3):
@@ -29,7 +30,7 @@ def test_sliding_count_stream_equals_table(spark, sf001):
     stream = jobs.sliding_message_count_stream(spark, sf001, preview_rows=0,
                                                source=parts_stream(spark, sf001, "login_feed"))
     table = logins.sliding_message_count_batch(spark, sf001)
-    assert rows_of_spark(stream.select(*table.columns)) == rows_of_spark(table)
+    assert rows_of_spark(stream) == rows_of_spark(table)
 
 
 def test_trailing_alert_stream_equals_table_across_batches(spark, sf001):
@@ -53,3 +54,42 @@ def test_multi_ip_stream_resumes_from_checkpoint(spark, sf001):
     again = jobs.multi_ip_alert_stream(spark, sf001, run_id=run_id, source=source)
     table = logins.multi_ip_alert_batch(spark, sf001, 30, 10)
     assert rows_of_spark(first) == rows_of_spark(again) == rows_of_spark(table)
+
+
+def test_late_payments_are_counted_however_batches_are_cut(spark, sf001):
+    feed = read_table(spark, sf001, "txn_feed")
+    table = payments.trailing_txn_count_global(spark, sf001)
+    expected = rows_of_spark(table)
+    last = feed.agg(F.max("offset")).first()[0] + 1
+    for n in (2, 4):  # by offset, so that a lagging partition's messages come late
+        landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
+        for i in range(n):
+            feed.where(F.floor(F.col("offset") * n / last) == i).coalesce(1) \
+                .write.parquet(f"{landing}/part={i}")
+        source = (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(landing))
+        stream = history.txn_trailing_alert_stream(spark, sf001, source=source)
+        assert rows_of_spark(stream.select(*table.columns)) == expected
+
+
+@pytest.mark.parametrize(("job", "table", "columns"), [
+    (jobs.sliding_message_count_stream, "login_feed", "window_start window_end message n"),
+    (jobs.kafka_word_count_stream, "login_feed", "window_start word n"),
+    (jobs.socket_word_count_stream, "log_lines", "window_start word n"),
+    (jobs.socket_error_filter_stream, "log_lines", "seq received_at value"),
+    (jobs.multi_ip_alert_stream, "login_feed", "window_start window_end account n_ips ips"),
+    (jobs.first_two_values_stream, "login_feed", "window_start window_end key first_values"),
+    (history.txn_trailing_alert_stream, "txn_feed",
+     "partition offset ts customer_id total_amount event_count"),
+    (history.inline_rule_error_switch_stream, "user_messages",
+     "seq user_name message error_count alert_message"),
+    (rule_streams.log_rules_hot_reload_stream, "log_lines",
+     "seq received_at message rule_set version rule_name alert_message"),
+])
+def test_streams_without_matching_input_return_no_rows(spark, sf001, job, table, columns):
+    landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
+    feed = read_table(spark, sf001, table)
+    feed.limit(0).coalesce(1).write.parquet(landing)
+    got = job(spark, sf001, source=spark.readStream.schema(feed.schema).parquet(landing))
+    assert got.columns == columns.split()
+    assert got.collect() == []

@@ -104,38 +104,15 @@ def test_stored_sliding_rule_agrees_with_region_alert(spark, sf001):
         sorted(map(tuple, direct.collect()), key=repr)
 
 
-def test_trailing_count_methods_agree(spark):
-    rows = [(1, 0, "a"), (2, 60, "a"), (3, 60, "b"), (4, 600, None), (5, 660, "a"), (6, 2000, "b"),
-            (7, 2000, None), (8, 2599, "b"), (9, 2600, "b")]
-    df = spark.createDataFrame([(s, at(t), k) for s, t, k in rows],
-                               "seq bigint, ts timestamp, k string")
-    for keys in ([], ["k"]):
-        copy = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="copy")
-        prefix = windows.trailing_count(df, "ts", ["seq"], keys, 600, method="prefix")
-        assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, prefix.collect()))
-
-
-def test_auto_method_switches_on_bucket_size(spark):
-    rows = [(i, i % 50) for i in range(40)]
-    df = spark.createDataFrame([(s, at(t)) for s, t in rows], "seq bigint, ts timestamp")
-    assert windows.largest_bucket(df, "ts", [], 600) == 40
-    small = windows.trailing_count(df, "ts", ["seq"], [], 600, max_bucket_rows=10)
-    large = windows.trailing_count(df, "ts", ["seq"], [], 600)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-
-
-def test_stored_trailing_rules_same_either_form(spark, sf001):
-    from tripwire.plans.inputs import txn_events
-    from tripwire.plans.rule_jobs import load_book
-    from tripwire.rules.fire import fire_trailing
-    version = load_book(spark, sf001, "txn_burst").active("txn_burst")
-    events = txn_events(spark, sf001).rows
-    keep = ["partition", "offset", "customer_id"]
-    usual = fire_trailing(events, version, "ts", ["partition", "offset"], keep)
-    prefix = fire_trailing(events, version, "ts", ["partition", "offset"], keep,
-                           max_bucket_rows=0)
-
-    def rows(df):
-        return sorted((r.partition, r.offset, r.rule_name, round(r.agg_value, 6))
-                      for r in df.collect())
-    assert rows(usual) == rows(prefix)
+def test_trailing_aggregates_with_ties_and_null_keys(spark):
+    rows = [(1, 0, "a", 5.0), (2, 60, "a", 1.0), (3, 60, "a", 7.0), (4, 600, None, 2.0),
+            (5, 660, "a", None), (6, 661, None, 4.0)]
+    df = spark.createDataFrame([(s, at(t), k, v) for s, t, k, v in rows],
+                               "seq bigint, ts timestamp, k string, v double")
+    # Worked out by hand: the event itself, and its key's events of the 600 s before it.
+    expected = {"count(1)": [1, 2, 3, 1, 1, 2], "count(v)": [1, 2, 3, 1, 0, 2],
+                "sum(v)": [5, 6, 13, 2, None, 6], "min(v)": [5, 1, 1, 2, None, 2],
+                "max(v)": [5, 5, 7, 2, None, 4]}
+    for aggregate, want in expected.items():
+        got = windows.trailing_aggregate(df, "ts", ["seq"], ["k"], 600, aggregate, "x")
+        assert [r.x for r in got.orderBy("seq").collect()] == want, aggregate

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 FIELDS_TYPE = "map<string,string>"
 
 # JSON integer text (optionally signed), as accepted for ids.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal number text with an optional exponent, as accepted for amounts.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -25,7 +25,18 @@ def _c(col: str | Column) -> Column:
 
 def json_fields(text: str | Column) -> Column:
     """Top-level fields of a JSON object; null for non-objects and bad JSON."""
-    return F.from_json(_c(text), FIELDS_TYPE)
+    return _only(text, FIELDS_TYPE)
+
+
+def _only(text: str | Column, kind: str) -> Column:
+    """The one value a text holds, null for anything else.
+
+    The parser ignores what follows a value, so the text is read as the single
+    element of a list: more text or a second value then breaks the list or shows in it.
+    """
+    values = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<{kind}>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def json_reject_reason(text: str | Column, fields: str | Column) -> Column:
@@ -33,7 +44,7 @@ def json_reject_reason(text: str | Column, fields: str | Column) -> Column:
     t, m = _c(text), _c(fields)
     return (F.when(t.isNull(), F.lit("null_value"))
             .when(m.isNotNull(), F.lit(None).cast("string"))
-            .when(F.try_parse_json(t).isNull(), F.lit("not_json"))
+            .when(_only(t, "string").isNull() & (F.trim(t) != "null"), F.lit("not_json"))
             .otherwise(F.lit("not_object")))
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.operators.windows import (MAX_BUCKET_ROWS, largest_bucket, merge_kind,
-                                        trailing_aggregate, trailing_count_by_prefix)
+from tripwire.operators.windows import merge_kind, trailing_aggregate
 from tripwire.rules.book import Rule, RuleBook, RuleVersion
 
 
@@ -62,27 +61,10 @@ def fire_in_force(facts: DataFrame, book: RuleBook, rule_set: str, time: str,
     return fire(facts, guarded, keep)
 
 
-def _prefix_value(aggregate: str) -> tuple[bool, str | None]:
-    """Whether an aggregate has a prefix-sum form, and the summed expression."""
-    text = aggregate.strip()
-    kind = merge_kind(text)
-    inner = text[text.index("(") + 1:text.rindex(")")].strip()
-    if kind == "count" and inner in ("*", "1"):
-        return True, None
-    if kind == "sum":
-        return True, inner
-    return False, None
-
-
 def fire_trailing(events: DataFrame, version: RuleVersion, ts: str, tie: list[str],
-                  keep: list[str], retention_s: int | None = None,
-                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                  keep: list[str], retention_s: int | None = None) -> DataFrame:
     """Trailing-window rules of one version: each rule's prefilter, grouping,
-    window length, aggregate and threshold come from its row.
-
-    Each rule measures its fullest (key, window-wide bucket) first; beyond
-    ``max_bucket_rows`` a count or sum runs as prefix differences over
-    one-second buckets instead of one range-frame partition per bucket."""
+    window length, aggregate and threshold come from its row."""
     outs = []
     for r in version.rules:
         if r.window_kind != "trailing":
@@ -95,15 +77,7 @@ def fire_trailing(events: DataFrame, version: RuleVersion, ts: str, tie: list[st
                              "over a trailing window")
         kept = events.where(F.expr(r.prefilter)) if r.prefilter else events
         keys = list(r.group_keys)
-        has_prefix, inner = _prefix_value(r.aggregate)
-        if has_prefix and largest_bucket(kept, ts, keys, r.window_seconds) > max_bucket_rows:
-            source = kept if inner is None else kept.withColumn("_agg_in", F.expr(inner))
-            agg = trailing_count_by_prefix(source, ts, tie, keys, r.window_seconds,
-                                           out="agg_value",
-                                           value=None if inner is None else "_agg_in")
-        else:
-            agg = trailing_aggregate(kept, ts, tie, keys, r.window_seconds, r.aggregate,
-                                     "agg_value")
+        agg = trailing_aggregate(kept, ts, tie, keys, r.window_seconds, r.aggregate, "agg_value")
         msg = F.expr(r.message).cast("string") if r.message else F.lit(None).cast("string")
         outs.append(agg.where(F.expr(r.condition)).select(
             *keep, F.lit(r.rule_name).alias("rule_name"),

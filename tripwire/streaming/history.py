@@ -10,8 +10,6 @@ log.  The current result is the latest row per key.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -46,57 +44,50 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
 
 
 def txn_trailing_alert_stream(spark: SparkSession, base_dir: str, length_s: int = 600,
-                              minimum: int = 2, retention_s: int = 9000,
-                              rule_set: str = "txn_burst", run_id: str | None = None,
-                              trigger: dict | None = None, source: DataFrame | None = None,
+                              minimum: int = 2, rule_set: str = "txn_burst",
+                              run_id: str | None = None, trigger: dict | None = None,
+                              source: DataFrame | None = None,
                               wait: bool = True) -> DataFrame | None:
     """Payment events as a stream; after each event, all events of the
     trailing ``length_s`` up to it are counted, alerting at ``minimum``.
 
-    Per batch: new events join the history; the events whose count can
-    change are those within ``length_s`` after the earliest new event, so
-    only history from ``length_s`` before it is read (a time filter that
-    prunes Parquet row groups).  Events older than ``retention_s`` behind
-    the newest time already seen are forgotten: they are quarantined as
-    expired instead of revising alerts.  Rejects go to a quarantine sink.
+    History is stored by the hour of the event.  A batch changes the counts of
+    the hours that its events reach into, however late they are; only those
+    hours and the ones before them are read, so old hours cost nothing until
+    a late event falls into them.  Rejects go to a quarantine sink.
     """
     run = StreamRun.new(spark, "txn_trailing_alert_stream", run_id)
     src = source if source is not None else read_table_stream(spark, base_dir, "txn_feed")
     snapshots = RuleSnapshots(spark, lambda: read_table(spark, base_dir, "rule_versions"),
                               run.table("rule_snapshots"), [rule_set])
     hist_path, out = run.table("history"), run.table("alerts")
-    progress = run.table("progress")
+    back = -(-length_s // 3600)  # hours that a count can look back
 
     def handle(records: DataFrame, batch_id: int) -> None:
         snapshots.for_batch(batch_id)
         parsed = txn_events(spark, base_dir, records)
         write_batch(parsed.rejects, run.table("quarantine"), batch_id)
-        events = parsed.rows.select(*POS, "ts", "customer_id", "total_amount")
-        seen = _history_without(spark, progress, batch_id)
-        newest = seen.agg(F.max("max_ts")).first()[0] if seen is not None else None
-        if newest is not None:
-            horizon = newest - timedelta(seconds=retention_s)
-            write_batch(events.where(F.col("ts") < F.lit(horizon)), run.table("expired"), batch_id)
-            events = events.where(F.col("ts") >= F.lit(horizon))
-        new = append_new(spark, events, hist_path, batch_id, POS)
-        bounds = new.agg(F.min("ts"), F.max("ts")).first()
-        write_batch(spark.createDataFrame([(bounds[1],)], "max_ts timestamp"), progress, batch_id)
-        if bounds[0] is None:
-            new.unpersist()
-            return
-        lo, hi = bounds[0], bounds[1] + timedelta(seconds=length_s)
-        window = spark.read.parquet(hist_path).drop(BATCH).where(
-            (F.col("ts") > F.lit(lo - timedelta(seconds=length_s))) & (F.col("ts") < F.lit(hi)))
-        counted = trailing_count(window, "ts", ["partition", "offset"], [], length_s)
-        alerts = counted.where((F.col("ts") >= F.lit(lo)) & (F.col("event_count") >= minimum))
-        write_batch(alerts, out, batch_id)
+        hour = F.floor(F.unix_seconds("ts") / 3600).cast("bigint")
+        events = parsed.rows.select(*POS, "ts", "customer_id", "total_amount").withColumn("hour", hour)
+        new = append_new(spark, events, hist_path, batch_id, POS, ("hour",))
+        # One row for each hour that a batch has events in.
+        touched = {r[0] for r in new.select("hour").distinct().collect()}
+        changed = sorted({h + k for h in touched for k in range(back + 1)})
+        if changed:
+            needed = sorted({h - k for h in changed for k in range(back + 1)})
+            window = spark.read.parquet(hist_path).drop(BATCH).where(F.col("hour").isin(needed))
+            counted = trailing_count(window, "ts", ["partition", "offset"], [], length_s)
+            write_batch(counted.where(F.col("hour").isin(changed) & (F.col("event_count") >= minimum))
+                        .drop("hour"), out, batch_id)
         new.unpersist()
 
     q = start(src, handle, run, "append", trigger)
     if not wait:
         return None
     run_to_end(q)
-    return latest_per_key(read_sink(spark, out), ["topic", "partition", "offset"]).select(
+    columns = ("topic string, partition int, offset bigint, ts timestamp, customer_id bigint,"
+               " total_amount double, event_count bigint")
+    return latest_per_key(read_sink(spark, out, columns), ["topic", "partition", "offset"]).select(
         "partition", "offset", "ts", "customer_id", "total_amount", "event_count")
 
 
@@ -119,7 +110,8 @@ def inline_rule_error_switch_stream(spark: SparkSession, base_dir: str, trigger_
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = append_new(spark, batch.select("seq", "ts", "user_name", "message"), hist_path,
                          batch_id, ["seq"])
-        hist = spark.read.parquet(hist_path).drop(BATCH)
+        hist = read_sink(spark, hist_path, "seq bigint, ts timestamp, user_name string,"
+                                           " message string").drop(BATCH)
         write_batch(recount_running_trigger(hist, new, trigger_text), out, batch_id)
         new.unpersist()
 
@@ -127,7 +119,9 @@ def inline_rule_error_switch_stream(spark: SparkSession, base_dir: str, trigger_
     if not wait:
         return None
     run_to_end(q)
-    return latest_per_key(read_sink(spark, out), ["seq"]).select(
+    columns = ("seq bigint, user_name string, message string, error_count bigint,"
+               " alert_message string")
+    return latest_per_key(read_sink(spark, out, columns), ["seq"]).select(
         "seq", "user_name", "message", "error_count", "alert_message")
 
 

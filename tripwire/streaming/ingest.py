@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructField, StructType
 
 from tripwire.operators import parse
 from tripwire.plans.inputs import POS, json_login_objects, txn_events
@@ -23,12 +23,10 @@ def upsert_by_position(spark: SparkSession, rows: DataFrame, path: str, batch_id
                        time_col: str) -> None:
     rows = rows.dropDuplicates(POS).withColumn("event_date", F.to_date(time_col))
     dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-    try:
-        stored = spark.read.parquet(path).where(
-            F.col("event_date").isin(dates) & (F.col(BATCH) != batch_id)).select(*POS)
-        rows = rows.join(stored, POS, "left_anti")
-    except AnalysisException:
-        pass
+    columns = StructType([rows.schema[c] for c in [*POS, "event_date"]])
+    stored = read_sink(spark, path, columns).where(
+        F.col("event_date").isin(dates) & (F.col(BATCH) != batch_id)).select(*POS)
+    rows = rows.join(stored, POS, "left_anti")
     write_batch(rows, path, batch_id, ("event_date",))
 
 
@@ -52,7 +50,9 @@ def txn_events_ingest_stream(spark: SparkSession, base_dir: str, run_id: str | N
     if not wait:
         return None
     run_to_end(q)
-    return read_sink(spark, events).select("topic", "partition", "offset", "ts", "customer_id",
+    columns = ("topic string, partition int, offset bigint, ts timestamp, customer_id bigint,"
+               " total_amount double")
+    return read_sink(spark, events, columns).select("topic", "partition", "offset", "ts", "customer_id",
                                            "total_amount")
 
 
@@ -65,6 +65,7 @@ def login_facts_ingest_stream(spark: SparkSession, base_dir: str, rule_set: str
     run = StreamRun.new(spark, "login_facts_ingest_stream", run_id)
     src = source if source is not None else read_table_stream(spark, base_dir, "json_login_feed")
     facts_path, rejects_path = run.table("facts"), run.table("rejects")
+    seen: dict[str, StructField] = {}
 
     def handle(records: DataFrame, batch_id: int) -> None:
         book = RuleBook.load(spark, read_table(spark, base_dir, "rule_versions")
@@ -75,6 +76,7 @@ def login_facts_ingest_stream(spark: SparkSession, base_dir: str, rule_set: str
         schema = versions[-1].fact_schema
         parsed = json_login_objects(spark, base_dir, records)
         facts = parse.declared_fact(parsed.rows, schema, [*POS, "timestamp"])
+        seen.update((f.name, f) for f in facts.rows.schema.fields)
         upsert_by_position(spark, facts.rows, facts_path, batch_id, "timestamp")
         rejects = parsed.rejects.select(*POS, "reason").unionByName(
             facts.rejects.select(*POS, "reason"))
@@ -86,4 +88,6 @@ def login_facts_ingest_stream(spark: SparkSession, base_dir: str, rule_set: str
     if not wait:
         return None
     run_to_end(q)
-    return read_sink(spark, facts_path).drop(BATCH, "event_date", "topic")
+    columns = StructType(list(seen.values())) if seen else \
+        spark.read.parquet(facts_path).drop("event_date", BATCH).schema
+    return read_sink(spark, facts_path, columns).drop(BATCH, "event_date", "topic")

@@ -62,7 +62,11 @@ def sliding_message_count_stream(spark: SparkSession, base_dir: str, size_s: int
     out = run.table("counts")
     _finish(start(counts, _changelog_handler(out, preview_rows, ["window_start", "message"]),
                   run, "update", trigger), wait)
-    return latest_per_key(read_sink(spark, out), ["window_start", "message"]) if wait else None
+    if not wait:
+        return None
+    columns = "window_start timestamp, window_end timestamp, message string, n bigint"
+    return latest_per_key(read_sink(spark, out, columns), ["window_start", "message"]).select(
+        "window_start", "window_end", "message", "n")
 
 
 def _word_counts_stream(spark: SparkSession, job: str, src: DataFrame, ts: str, text: str,
@@ -77,7 +81,10 @@ def _word_counts_stream(spark: SparkSession, job: str, src: DataFrame, ts: str,
     _finish(start(counts.drop("window_end"),
                   _changelog_handler(out, preview_rows, ["window_start", "word"]),
                   run, "update", trigger), wait)
-    return latest_per_key(read_sink(spark, out), ["window_start", "word"]) if wait else None
+    if not wait:
+        return None
+    return latest_per_key(read_sink(spark, out, "window_start timestamp, word string, n bigint"),
+                          ["window_start", "word"])
 
 
 def kafka_word_count_stream(spark: SparkSession, base_dir: str, interval_s: int = 5,
@@ -119,7 +126,10 @@ def socket_error_filter_stream(spark: SparkSession, base_dir: str, needle: str =
     out = run.table("lines")
     _finish(start(hits, _changelog_handler(out, preview_rows, ["seq"]), run, "append",
                   trigger), wait)
-    return once_per_key(read_sink(spark, out), ["seq"]) if wait else None
+    if not wait:
+        return None
+    return once_per_key(read_sink(spark, out, "seq bigint, received_at timestamp, value string"),
+                        ["seq"])
 
 
 def multi_ip_alert_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
@@ -165,7 +175,9 @@ def multi_ip_alert_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
     _finish(q_rejects, wait)
     if not wait:
         return None
-    return latest_per_key(read_sink(spark, out), ["window_start", "account"]) \
+    columns = ("window_start timestamp, window_end timestamp, account string, n_ips bigint,"
+               " ips array<string>")
+    return latest_per_key(read_sink(spark, out, columns), ["window_start", "account"]) \
         .select("window_start", "window_end", "account", "n_ips", "ips")
 
 
@@ -199,5 +211,7 @@ def first_two_values_stream(spark: SparkSession, base_dir: str, size_s: int = 60
     _finish(q_rejects, wait)
     if not wait:
         return None
-    current = latest_per_key(read_sink(spark, out), ["window_start", "key", "value"])
+    columns = ("window_start timestamp, window_end timestamp, key string, value string,"
+               " first struct<timestamp:timestamp,partition:int,offset:bigint>")
+    current = latest_per_key(read_sink(spark, out, columns), ["window_start", "key", "value"])
     return first_distinct_from_state(current, "key", "value", n)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripwire.operators import parse
 from tripwire.plans.inputs import POS, json_login_objects
@@ -43,7 +44,9 @@ def log_rules_hot_reload_stream(spark: SparkSession, base_dir: str, rule_set: st
     if not wait:
         return None
     run_to_end(q)
-    return once_per_key(read_sink(spark, run.table("alerts")), ["seq", "rule_name"]).select(
+    columns = ("seq bigint, received_at timestamp, message string, rule_set string,"
+               " version bigint, rule_name string, alert_message string")
+    return once_per_key(read_sink(spark, run.table("alerts"), columns), ["seq", "rule_name"]).select(
         "seq", "received_at", "message", "rule_set", "version", "rule_name", "alert_message")
 
 
@@ -74,6 +77,7 @@ def dynamic_fact_rules_stream(spark: SparkSession, base_dir: str, rule_set: str
     snapshots = RuleSnapshots(spark, lambda: read_table(spark, base_dir, "rule_versions"),
                               run.table("rule_snapshots"), [rule_set])
     out = run.table("alerts")
+    seen: dict[str, StructField] = {}  # columns of the alerts, which carry the facts' declared fields
 
     def handle(records: DataFrame, batch_id: int) -> None:
         book = snapshots.for_batch(batch_id)
@@ -100,11 +104,16 @@ def dynamic_fact_rules_stream(spark: SparkSession, base_dir: str, rule_set: str
             result = fired[0]
             for f in fired[1:]:
                 result = result.unionByName(f, allowMissingColumns=True)
+            seen.update((f.name, f) for f in result.schema.fields)
             write_batch(result, out, batch_id)
 
     q = start(src, handle, run, "append", trigger)
     if not wait:
         return None
     run_to_end(q)
-    return once_per_key(read_sink(spark, out), ["topic", "partition", "offset", "rule_name"]) \
+    # Without a batch, or a valid version, there are no declared fields to show.
+    columns = StructType(list(seen.values())) if seen else (
+        "topic string, partition int, offset bigint, version bigint, rule_name string,"
+        " alert_message string")
+    return once_per_key(read_sink(spark, out, columns), ["topic", "partition", "offset", "rule_name"]) \
         .drop("topic")

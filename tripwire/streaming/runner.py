@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tripwire.session import work_dir
@@ -43,14 +44,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
      .partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def read_sink(spark: SparkSession, path: str, schema_hint: DataFrame | None = None) -> DataFrame:
-    """All batches a sink holds; empty (with the hint's schema) when none."""
+def read_sink(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
+    """All batches a sink holds, with its declared ``columns``; no rows when none was written."""
+    empty = spark.createDataFrame([], columns)
+    schema = StructType(empty.schema.fields + [StructField(BATCH, LongType())])
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        if schema_hint is None:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return schema_hint.withColumn(BATCH, F.lit(None).cast("bigint")).where(F.lit(False))
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -130,15 +130,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     between those words' first and last piece left as it was, and ``n_chars`` to fit.
     """
     taken = mix(docs, **options).where(F.size("pieces") > 0).select(
-        F.col("doc_id").alias("_doc"), "_text", "size", "pieces").distinct()
+        F.col("doc_id").alias("_doc"), "_text", F.col("size").alias("_size"),
+        F.col("pieces").alias("_pieces")).distinct()
     rounds = (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc"))
                         & (F.xxhash64("text") == F.col("_text")))
-              .withColumn("_round", F.explode(F.array_distinct(F.transform("pieces", lambda p: p["round"]))))
-              .withColumn("_own", F.expr("filter(pieces, p -> p.round = _round)")))
+              .withColumn("_round", F.explode(F.array_distinct(F.transform(
+                  "_pieces", lambda p: p["round"]))))
+              .withColumn("_own", F.expr("filter(_pieces, p -> p.round = _round)")))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.transform("_own", lambda p: F.array_join(
         F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")), "")), "")
-    whole = F.aggregate("_own", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("size")
+    whole = F.aggregate("_own", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("_size")
     text = F.when(whole, F.col("text")).otherwise(F.ltrim(cut))
     out = rounds.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -127,7 +127,8 @@ def sanitise(docs: DataFrame, **limits) -> DataFrame:
 
     Overlapping spans become one, named after the first.
     """
-    found = find(docs, **limits).withColumn("_spans", F.expr("""aggregate(
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    found = find(packed, **limits).withColumn("_spans", F.expr("""aggregate(
         array_sort(transform(concat(entities, terms), s -> struct(s.start, s.end, s.kind))),
         cast(array() as array<struct<start:int,end:int,kind:string>>),
         (done, s) -> if(size(done) > 0 and s.start < done[greatest(size(done) - 1, 0)].end,
@@ -139,8 +140,10 @@ def sanitise(docs: DataFrame, **limits) -> DataFrame:
         substring(text, if(i = 0, 0, _spans[greatest(i - 1, 0)].end) + 1,
                   s.start - if(i = 0, 0, _spans[greatest(i - 1, 0)].end)),
         '[', upper(s.kind), ']')), ''), substring(text, _spans[size(_spans) - 1].end + 1))""")
-    out = found.withColumn("text", F.when(F.size("_spans") > 0, text).otherwise(F.col("text")))
+    changed = F.size("_spans") > 0
+    out = found.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(
-            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)) \
+            .otherwise(F.col("_row.n_chars"))
+    return out.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])

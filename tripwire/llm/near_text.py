@@ -170,7 +170,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     own = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_a"))
     pivot = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b"))
-    return (pairs.join(own, "a").join(pivot, "b")
+    # Texts are never broadcast, so the plan is the same for few and for many.
+    return (pairs.join(own.hint("merge"), "a").join(pivot.hint("merge"), "b")
             .where(similar("_a", "_b")).select("a", "b"))
 
 
@@ -200,7 +201,7 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
             break
         if texts is None:  # the texts that meet others at all; later rounds need no more
             involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-            texts = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
+            texts = stored(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi")
                            .dropDuplicates(["doc_id"]), "candidate_texts")
         found = stored(_verified(pairs, texts, least), "similar_pairs")
         links = found if links is None else links.union(found)

@@ -171,7 +171,7 @@ def test_personal_data_and_words_that_give_it_away(spark):
     texts = ["😀 a@b.co, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111 +1 (202) 555-0100", None, "", "a@b.c_d@e.f"]
     filler = ["river stone", "cloud seven", "green field", "quiet lamp"]
     texts += [f"{a} zorblatt writes from z@corp.example about {b}" for a, b in zip(filler, filler[1:], strict=False)]
-    texts += [f"{w} writes from nothing {i}" for i in range(60) for w in filler]
+    texts += [f"{w} writes from or about nothing {i}" for i in range(60) for w in filler]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in privacy.find(rows).collect()}
     assert [(s.kind, s.start, s.end) for s in got[0].entities] == [

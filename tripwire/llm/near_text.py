@@ -30,6 +30,8 @@ SIMILAR = 0.8
 #: sketch with a probability of about 0.8 ** 3, and none of them with one of under one in a million.
 SKETCHES = 20
 SHINGLES = 3
+#: Neighbouring sketches that texts must share to meet, round by round.
+RUNS = (1, 2, 3, 4, 6, 9, 14, SKETCHES)
 KEPT_WORDS = 500_000
 _WORD = re.compile(r"\w+")
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
@@ -154,7 +156,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose texts are similar."""
+    """``pairs`` (``a, b``) with ``similar``: whether their texts are."""
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         of, pivots = Shingles(), {}
@@ -172,7 +174,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     pivot = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b"))
     # Texts are never broadcast, so the plan is the same for few and for many.
     return (pairs.join(own.hint("merge"), "a").join(pivot.hint("merge"), "b")
-            .where(similar("_a", "_b")).select("a", "b"))
+            .select("a", "b", similar("_a", "_b").alias("similar")))
 
 
 def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -188,33 +190,31 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     classes = stored(rows.groupBy("copy").agg(F.min("doc_id").alias("first"),
                                               F.first("keys").alias("keys")), "text_classes")
     members = classes.select("first", F.posexplode("keys").alias("sketch", "key"))
-    links, tried, texts, depth = None, None, None, 0
-    while True:
+    met, texts, compared = None, None, None
+    for run in RUNS:
+        if compared is not None:  # those that don't match their pivot meet again if they share more
+            matched = compared.where("similar")
+            members = (met.join(matched, (met["first"] == matched["a"]) & (met["pivot"] == matched["b"]), "left_anti")
+                       .join(texts.select(F.col("doc_id").alias("first"), "keys"), "first")
+                       .select("first", "sketch", F.xxhash64(F.slice(
+                           F.concat("keys", "keys"), F.col("sketch") + 1, F.lit(run))).alias("key")))
         pivots = (members.groupBy("key").agg(F.min("first").alias("pivot"), F.max("first").alias("_last"))
                   .where("pivot < _last").drop("_last"))
-        met = stored(members.join(pivots, "key").where("first != pivot"), "bucket_members")
-        pairs = met.select(F.col("first").alias("a"), F.col("pivot").alias("b")).distinct()
-        if links is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate_pairs")
-        if pairs.isEmpty() and met.isEmpty():
+        met = stored(members.join(pivots, "key").where("first != pivot").select("first", "sketch", "pivot"),
+                     "bucket_members")
+        if met.isEmpty():
             break
         if texts is None:  # the texts that meet others at all; later rounds need no more
-            involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-            texts = stored(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi")
+            involved = met.select("first").union(met.select("pivot")).distinct().toDF("doc_id")
+            keys = classes.select(F.col("first").alias("doc_id"), "keys").join(involved, "doc_id", "left_semi")
+            texts = stored(docs.select("doc_id", "text").join(keys.hint("merge"), "doc_id")
                            .dropDuplicates(["doc_id"]), "candidate_texts")
-        found = stored(_verified(pairs, texts, least), "similar_pairs")
-        links = found if links is None else links.union(found)
-        tried = pairs if depth == 0 else tried.union(pairs)
-        # Those that don't match their pivot meet again if they share one more sketch.
-        depth += 1
-        if depth >= SKETCHES:
-            break
-        rest = met.join(links, (met["first"] == links["a"]) & (met["pivot"] == links["b"]), "left_anti")
-        members = (rest.select("first", "sketch", "key").join(classes.select("first", "keys"), "first")
-                   .select("first", "sketch", F.xxhash64("key", F.get(
-                       "keys", F.pmod(F.col("sketch") + depth, F.lit(SKETCHES)))).alias("key")))
-    groups = components(links) if links is not None else None
+        pairs = met.select(F.col("first").alias("a"), F.col("pivot").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        now = stored(_verified(pairs, texts, least), "compared_pairs")
+        compared = now if compared is None else compared.union(now)
+    groups = components(compared.where("similar")) if compared is not None else None
     named = classes.select("copy", "first")
     if groups is not None:
         named = named.join(groups, named["first"] == groups["node"], "left").select(

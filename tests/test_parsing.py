@@ -96,3 +96,15 @@ def test_only_one_strict_json_object_is_an_object(spark):
     assert {r.offset: r.reason for r in parsed.rejects.collect()} == {
         0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_object",
         5: "not_object", 6: "not_object", 7: "not_json"}
+
+
+def test_utc_text_where_local_time_skips_an_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        # 2025-03-09 02:30 and 2025-11-02 06:30 UTC; the first doesn't exist as Chicago time
+        rows = spark.range(1).selectExpr("explode(array(1741487400L, 1762065000L)) s")
+        got = [r[0] for r in rows.select(format_utc(F.timestamp_seconds("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2025-03-09 02:30:00", "2025-11-02 06:30:00"]

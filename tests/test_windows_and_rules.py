@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows
@@ -116,3 +117,27 @@ def test_trailing_aggregates_with_ties_and_null_keys(spark):
     for aggregate, want in expected.items():
         got = windows.trailing_aggregate(df, "ts", ["seq"], ["k"], 600, aggregate, "x")
         assert [r.x for r in got.orderBy("seq").collect()] == want, aggregate
+
+
+@pytest.mark.parametrize("change", [
+    {"condition": "count(1) > 0"},
+    {"group_keys": "nobody"},
+    {"window_kind": "trailing", "window_seconds": 60, "aggregate": "avg(length(message))",
+     "condition": "agg_value > 1"},
+    {"window_kind": "trailing", "window_seconds": 60},
+])
+def test_versions_that_cannot_run_leave_the_last_good_one_in_force(spark, change):
+    fields = ("rule_id bigint, rule_set string, version bigint, published_at timestamp, fact_schema string, rule_name string, "
+              "condition string, message string, window_kind string, window_seconds bigint, "
+              "slide_seconds bigint, group_keys string, prefilter string, aggregate string")
+    names = [f.split()[0] for f in fields.split(", ")]
+    good = dict.fromkeys(names) | {"rule_id": 1, "rule_set": "s", "version": 1, "published_at": at(0), "rule_name": "b",
+                                   "condition": "message = 'x'", "fact_schema": "message string"}
+    no_schema = good | {"rule_id": 0, "rule_name": "a", "fact_schema": None}  # another row of the version has it
+    bad = good | {"rule_id": 2, "version": 2} | change
+    book = RuleBook.load(spark, spark.createDataFrame(
+        [tuple(r[n] for n in names) for r in (no_schema, good, bad)], fields))
+    assert [v.valid for v in book.of("s")] == [True, False]
+    facts = spark.createDataFrame([(1, "x"), (2, "y")], "seq bigint, message string")
+    assert sorted((r.seq, r.rule_name) for r in fire_active(facts, book, "s", ["seq"]).collect()) == \
+        [(1, "a"), (1, "b")]

@@ -52,6 +52,11 @@ def parse_log_timestamp(col: Column, zones: dict[str, str] | None = None) -> Col
     return F.when(matched & (second < 60), ts)
 
 
-def format_utc(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render an instant in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+def format_utc(ts: Column) -> Column:
+    """An instant in UTC to the second (``2025-03-09 02:30:00``), whatever the session time zone.
+
+    Counts from the epoch without a zone: local time would skip or repeat an
+    hour where daylight saving changes.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))).cast("string")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from tripwire.operators.windows import merge_kind
 from tripwire.rules.table import RULE_FIELDS, distinct_rules
 
 # Largest rule table accepted on one load; a rule table is code, not data.
@@ -63,9 +64,9 @@ def parse_schema(ddl: str) -> StructType:
 
 
 def _type_of(df: DataFrame, expr: str) -> object:
-    # A constant column beside the expression makes an aggregate in a
-    # per-row expression fail analysis instead of becoming a global agg.
-    return df.select(F.lit(1).alias("__row__"), F.expr(expr).alias("__e__")).schema["__e__"].dataType
+    # Fact columns beside the expression make an aggregate in a per-row
+    # expression fail analysis instead of becoming a global aggregate.
+    return df.select("*", F.expr(expr).alias("__e__")).schema.fields[-1].dataType
 
 
 def empty_facts(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -79,6 +80,9 @@ def _check_rule(facts: DataFrame, names: set[str], r: Rule) -> list:
     whose expressions still need analysis."""
     seen = facts
     checks = []
+    for k in r.group_keys:
+        if k not in names:
+            raise ValueError(f"{r.rule_name}: group key {k!r} is not a fact column")
     if r.window_kind is not None:
         if r.window_kind == "sliding":
             if not (r.window_seconds and r.window_seconds > 0
@@ -89,12 +93,12 @@ def _check_rule(facts: DataFrame, names: set[str], r: Rule) -> list:
                 raise ValueError(f"{r.rule_name}: trailing needs a positive window")
         else:
             raise ValueError(f"{r.rule_name}: unknown window_kind {r.window_kind!r}")
-        for k in r.group_keys:
-            if k not in names:
-                raise ValueError(f"{r.rule_name}: group key {k!r} is not a fact column")
-        if r.aggregate is not None:
-            agg_type = facts.agg(F.expr(r.aggregate).alias("agg_value")).schema[0].dataType
-            seen = facts.withColumn("agg_value", F.lit(None).cast(agg_type))
+        if r.aggregate is None:
+            raise ValueError(f"{r.rule_name}: a window needs an aggregate")
+        if r.window_kind == "trailing" and merge_kind(r.aggregate) is None:
+            raise ValueError(f"{r.rule_name}: aggregate {r.aggregate!r} cannot run over a trailing window")
+        agg_type = facts.agg(F.expr(r.aggregate).alias("agg_value")).schema[0].dataType
+        seen = facts.withColumn("agg_value", F.lit(None).cast(agg_type))
     elif r.aggregate is not None:
         facts.agg(F.expr(r.aggregate))
     if r.prefilter is not None:
@@ -123,8 +127,7 @@ def check_version(spark: SparkSession, v: RuleVersion) -> RuleVersion:
         for seen, items in groups.values():
             try:
                 cols = [F.expr(text).alias(f"e{i}") for i, (_, _, text, _) in enumerate(items)]
-                types = [f.dataType for f in
-                         seen.select(F.lit(1).alias("__row__"), *cols).schema.fields[1:]]
+                types = [f.dataType for f in seen.select("*", *cols).schema.fields[-len(cols):]]
             except Exception:
                 types = [_type_of(seen, text) for _, _, text, _ in items]
             for (r, label, _, boolean), t in zip(items, types):
@@ -159,6 +162,8 @@ class RuleBook:
             elif row.published_at is not None and (
                     v.published_at is None or row.published_at < v.published_at):
                 v.published_at = row.published_at
+            if v.fact_schema_ddl is None:
+                v.fact_schema_ddl = row.fact_schema
             v.rules.append(Rule(
                 row.rule_set, row.version, row.rule_name, row.condition, row.message,
                 row.window_kind, row.window_seconds, row.slide_seconds,

@@ -109,6 +109,24 @@ def test_near_copies_of_texts(spark):
     assert near_text.near_copies(rows.limit(0)).collect() == []
 
 
+def test_near_copies_in_a_large_family_of_texts(spark):
+    # Made-up letters of one form: 0.75 alike, and each second one 0.81 like the one before it.
+    rng = np.random.default_rng(4)
+    form = [[f"f{part}_{i}" for i in range(43)] for part in range(10)]
+    texts = []
+    for n in range(600):
+        own = [f"own{n}_{part}" for part in range(10)]
+        texts.append(" ".join(w for part, o in zip(form, own, strict=True) for w in [*part, o, f"{o}x", f"{o}y"]))
+        for part in rng.permutation(10)[:7]:
+            own[part] = f"new{n}_{part}"
+        texts.append(" ".join(w for part, o in zip(form, own, strict=True) for w in [*part, o, f"{o}x", f"{o}y"]))
+    h = [near_text.Shingles()(t) for t in texts[:4]]
+    assert near_text.similarity(h[0], h[1], 0.8) > 0.8 > near_text.similarity(h[0], h[2], 0.7) > 0.7
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_text.near_copies(rows).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components(spark):
     links = [(5, 4), (4, 3), (3, 2), (2, 1), (9, 8), (8, 9), (7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -5,7 +5,12 @@ occurred before.  A sketch takes the few labelled shingles with the smallest
 hashes and keeps them in text order, so two texts share it only if they have
 these shingles, as often, in the same order.  Texts that share a sketch meet in
 a bucket, where each is aligned with one pivot; those that don't match it go on
-under a longer key, so a bucket of any size costs its rows and not its pairs.
+under a longer key, so most links cost a bucket's rows and not its pairs.
+
+Texts that share a form can be alike without matching the same pivot.  So all
+texts of a bucket that isn't one group of copies meet again by their rarest
+shingles: two texts can't be similar without sharing one of these, and only
+texts not yet linked are compared.
 """
 
 from __future__ import annotations
@@ -177,6 +182,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .select("a", "b", similar("_a", "_b").alias("similar")))
 
 
+def _shingled(texts: DataFrame) -> DataFrame:
+    """``doc_id, n, shingle``: a row for each of the ``n`` labelled shingles of a text."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = Shingles()
+        for b in batches:
+            for at in range(0, b.num_rows, 256):
+                part = b.slice(at, 256)
+                found = [labelled(of(text)).astype(np.int64) for text in part.column(1).to_pylist()]
+                sizes = np.array([len(h) for h in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate(found))], ["doc_id", "n", "shingle"])
+
+    return texts.select("doc_id", "text").mapInArrow(shingles, "doc_id long, n long, shingle long")
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a, b``) of different ``groups`` (``node, component``) among which are all similar ones.
+
+    Shingles are ranked from rare to common.  If the first one that two texts
+    share has ``i`` others before it in a text of ``n``, they share at most ``n - i``.
+    """
+    shingles = stored(_shingled(texts), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = (shingles.join(counts.hint("merge"), "shingle").groupBy("doc_id", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
+    alone = F.col("n") - F.size("shared")  # shingles that no other text has come first
+    first = F.greatest(F.lit(0), F.floor(F.col("n") * (1 - least) + 1e-6) + 1 - alone).cast("int")
+    rare = (ranked.select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", 1, first)))
+            .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("rest"), "col.shingle")
+            .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    rare = stored(rare, "rare_shingles")
+    # The largest group that has a shingle isn't joined to itself.
+    largest = (rare.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    rare = stored(rare.join(largest.hint("merge"), "shingle")
+                  .withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"), "rare_shared")
+    both = 2 * least / (1 + least)
+    short = (rare.where(F.col("rest") + 1e-6 >= F.col("n") * both)
+             .withColumn("side", F.explode(F.when(F.col("in_largest"), F.array(F.lit(0)))
+                                           .otherwise(F.array(F.lit(0), F.lit(1)))))).alias("s")
+    long = rare.withColumn("side", F.col("in_largest").cast("int")).alias("l")
+    needed = (F.col("s.n") + F.col("l.n")) * (both / 2)
+    return (short.join(long.hint("merge"), (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.side") == F.col("l.side"))
+                       & (F.col("s.component") != F.col("l.component"))
+                       & (F.struct("s.n", "s.doc_id") < F.struct("l.n", "l.doc_id"))
+                       & (F.least("s.rest", "l.rest") + 1e-6 >= needed))
+            .select(F.greatest("s.doc_id", "l.doc_id").alias("a"), F.least("s.doc_id", "l.doc_id").alias("b"))
+            .distinct())
+
+
 def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """Groups of documents (``doc_id, text``) that are copies of each other, or nearly so.
 
@@ -190,7 +248,7 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     classes = stored(rows.groupBy("copy").agg(F.min("doc_id").alias("first"),
                                               F.first("keys").alias("keys")), "text_classes")
     members = classes.select("first", F.posexplode("keys").alias("sketch", "key"))
-    met, texts, compared = None, None, None
+    met, texts, compared, mixed = None, None, None, None
     for run in RUNS:
         if compared is not None:  # those that don't match their pivot meet again if they share more
             matched = compared.where("similar")
@@ -213,8 +271,16 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         now = stored(_verified(pairs, texts, least), "compared_pairs")
+        if mixed is None:  # the texts of buckets that aren't one group of copies
+            unlike = now.where("not similar").select(F.col("b").alias("pivot")).distinct()
+            mixed = met.join(unlike, "pivot", "left_semi").select("first").union(unlike).distinct().toDF("doc_id")
         compared = now if compared is None else compared.union(now)
-    groups = components(compared.where("similar")) if compared is not None else None
+    groups = None
+    if compared is not None:
+        groups = stored(components(compared.where("similar")), "groups")
+        pairs = _pairs_by_rare_shingles(texts.join(mixed, "doc_id", "left_semi"), groups, least)
+        now = stored(_verified(pairs.join(compared, ["a", "b"], "left_anti"), texts, least), "compared_pairs")
+        groups = components(compared.union(now).where("similar"))
     named = classes.select("copy", "first")
     if groups is not None:
         named = named.join(groups, named["first"] == groups["node"], "left").select(

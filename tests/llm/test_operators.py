@@ -184,6 +184,21 @@ def test_main_text_of_pages(spark):
                    50: "", 51: "", 52: "open"}
 
 
+def _texts_of_pages(spark, bodies):
+    rows = [(i, f"https://a.example/{i}", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    got = web_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_boxes_repeated_inside_articles_are_cut(spark):
+    # Made-up pages; the last six are copies of one article.
+    page = "<article><h2>Method</h2><p>text {}</p>{}<table><tr><td>yes<td>{}</table></article>"
+    bodies = [page.format(i, "<div class=x1><h3>Offer</h3>Buy now</div>", i) for i in range(8)]
+    bodies += [page.format("copied", "", "no")] * 6
+    assert _texts_of_pages(spark, bodies) == [
+        *(f"Method\ntext {i}\nyes\n{i}" for i in range(8)), *["Method\ntext copied\nyes\nno"] * 6]
+
+
 def test_personal_data_and_words_that_give_it_away(spark):
     # Made-up addresses and numbers.
     texts = ["😀 a@b.co, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111 +1 (202) 555-0100", None, "", "a@b.c_d@e.f"]

@@ -1,9 +1,9 @@
 """The main text of web pages.
 
 What a site repeats on many of its pages is its template: menus, footers,
-banners.  Every element outside the article is hashed with all that it holds;
-Spark counts on how many pages of a host each hash occurs, and those that recur
-are cut from the host's pages.  What names itself as something other than the
+banners, and boxes inside its articles.  Every block is hashed with all that it
+holds; Spark counts on how many different pages of a host each hash occurs, and
+those that recur are cut from the host's pages.  What names itself as something other than the
 article (a menu, a form, an advert, reader comments) goes as well.
 """
 
@@ -45,6 +45,9 @@ NOT_TEXT_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcr
 #: These are the page's own only outside the article.
 FRAME_WORDS = frozenset("alert contentinfo footer header masthead".split())
 MAIN = frozenset(("article", "main"))
+#: Different articles can have the same heading, cell or item, so these recur only as links or with their box.
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption legend summary".split())
+CONTROLS = frozenset("a button select label option".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -121,12 +124,32 @@ class Page:
             out.append(tag in MAIN or parent >= 0 and out[parent])
         return out
 
+    def linked(self) -> list[bool]:
+        """For each element whether most of its text is in links or controls."""
+        link = []
+        for tag, parent in zip(self.tags, self.parents, strict=True):
+            link.append(tag in CONTROLS or parent >= 0 and link[parent])
+        every, links = [0] * len(link), [0] * len(link)
+        for element, start, end, _ in self.texts:
+            n = len(self.source[start:end].strip()) if start >= 0 else 0
+            every[element] += n
+            links[element] += n * link[element]
+        for element in range(len(link) - 1, 0, -1):
+            every[self.parents[element]] += every[element]
+            links[self.parents[element]] += links[element]
+        return [2 * some > n for some, n in zip(links, every, strict=True)]
+
+    def article(self) -> int:
+        """A hash of the article and main parts, or of the page if it has none: equal for copies of a page."""
+        parts = [self.source[self.starts[e]:self.ends[e]] for e, tag in enumerate(self.tags) if tag in MAIN]
+        return xxhash.xxh3_64_intdigest(" ".join(" ".join(parts or [self.source]).split())) >> 1
+
     def subtrees(self) -> dict[int, int]:
         """Hashes of the elements that may belong to a template, with all they hold.
 
-        Those are blocks outside the article that don't hold it.
+        Those are blocks that neither are nor hold an article.
         """
-        inside = self.inside()
+        linked = self.linked()
         holds = set()
         for element, tag in enumerate(self.tags):
             while tag in MAIN and element >= 0 and element not in holds:
@@ -134,7 +157,7 @@ class Page:
                 element = self.parents[element]
         return {e: xxhash.xxh3_64_intdigest(" ".join(self.source[self.starts[e]:self.ends[e]].split())) >> 1
                 for e, tag in enumerate(self.tags)
-                if e and tag in BLOCKS and tag != "body" and not inside[e] and e not in holds}
+                if e and tag in BLOCKS and tag != "body" and e not in holds and (tag not in PARTS or linked[e])}
 
     def main_text(self, template: frozenset[int]) -> str:
         """The text without the ``template``, a line for each block."""
@@ -161,14 +184,16 @@ def templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int
         for b in batches:
             for at in range(0, b.num_rows, 256):
                 part = b.slice(at, 256)
-                found = [sorted(set(Page(s or "").subtrees().values())) for s in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                                 ["host", "hashes"])
+                found = [Page(s or "") for s in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([page.article() for page in found], pa.int64()),
+                     pa.array([sorted(set(page.subtrees().values())) for page in found], pa.list_(pa.int64()))],
+                    ["host", "article", "hashes"])
 
     # A row without a hash counts the page itself.
-    on_page = pages.select("host", "html").mapInArrow(hashes, "host string, hashes array<long>") \
-        .select("host", F.explode_outer(F.concat("hashes", F.array(F.lit(-1).cast("long")))).alias("hash"))
-    counts = on_page.groupBy("host", "hash").count().where(F.col("count") >= least_pages)
+    on_page = pages.select("host", "html").mapInArrow(hashes, "host string, article long, hashes array<long>") \
+        .select("host", "article", F.explode_outer(F.concat("hashes", F.array(F.lit(-1).cast("long")))).alias("hash"))
+    counts = on_page.distinct().groupBy("host", "hash").count().where(F.col("count") >= least_pages)
     counts = stored(counts, "subtree_counts")
     total = counts.where("hash = -1").select("host", F.col("count").alias("pages"))
     return (counts.where("hash != -1").join(total, "host").where(F.col("count") >= F.col("pages") * share)

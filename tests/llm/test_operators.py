@@ -199,6 +199,14 @@ def test_boxes_repeated_inside_articles_are_cut(spark):
         *(f"Method\ntext {i}\nyes\n{i}" for i in range(8)), *["Method\ntext copied\nyes\nno"] * 6]
 
 
+def test_parts_of_articles_with_telling_words_in_their_names_are_kept(spark):
+    body = ("<article><h2 id=market-share><a href=#>Share</a></h2><section id=related-work>Others</section>"
+            "<p id='notice-period'>A month</p><div class='share'>Send</div><div class='cookie-banner'>Agree</div>"
+            "<div id=comments class=comments-area>Nice</div><ul class=related-posts><li><a>More</a></ul></article>")
+    kept = "Share\nOthers\nA month"
+    assert _texts_of_pages(spark, [body, re.sub("</?article>", "", body)]) == [kept, kept]
+
+
 def test_personal_data_and_words_that_give_it_away(spark):
     # Made-up addresses and numbers.
     texts = ["😀 a@b.co, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111 +1 (202) 555-0100", None, "", "a@b.c_d@e.f"]

@@ -3,8 +3,9 @@
 What a site repeats on many of its pages is its template: menus, footers,
 banners, and boxes inside its articles.  Every block is hashed with all that it
 holds; Spark counts on how many different pages of a host each hash occurs, and
-those that recur are cut from the host's pages.  What names itself as something other than the
-article (a menu, a form, an advert, reader comments) goes as well.
+those that recur are cut from the host's pages.  What is something other than the
+article by its tag or its whole name (a menu, a form, an advert, reader
+comments) goes as well; a telling word in a longer name needs further evidence.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("table ul ol dl body article section div select".split())
-#: Elements that are never part of the text, and words of class, id or role that tell the same.
+#: Elements that are never part of the text, and words of class, id or role that may tell the same.
 NOT_TEXT = RAW | frozenset("""head nav aside form button select datalist dialog menu svg canvas
     object audio video math""".split())
 NOT_TEXT_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs
@@ -47,21 +48,40 @@ FRAME_WORDS = frozenset("alert contentinfo footer header masthead".split())
 MAIN = frozenset(("article", "main"))
 #: Different articles can have the same heading, cell or item, so these recur only as links or with their box.
 PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption legend summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTROLS = frozenset("a button select label option".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)[^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 
+def _telling(names: list[tuple[str, str]]) -> tuple[bool, bool]:
+    """Whether names (attribute and value) surely, or only maybe, tell that an element isn't text.
+
+    A class or role made of telling words only is sure, and so is a word that
+    both the id and a class have.  ``market-share`` or the id ``related`` may
+    as well be what a part of the article is about.
+    """
+    found: dict[str, set[str]] = {"id": set(), "class": set(), "role": set()}
+    sure = False
+    for attribute, value in names:
+        for name in value.lower().strip("\"'").split():
+            words = {w for w in re.split(r"[^a-z0-9]+", name) if w}
+            found[attribute.lower()] |= words & NOT_TEXT_WORDS
+            sure |= attribute.lower() != "id" and bool(words) and words <= NOT_TEXT_WORDS
+    return sure or bool(found["id"] & found["class"]), any(found.values())
+
+
 class Page:
     """The elements of a page and the stretches of text between its tags."""
 
     def __init__(self, source: str):
         self.source = source
         self.tags, self.parents, self.words, self.starts, self.ends = ["html"], [-1], [frozenset()], [0], [len(source)]
+        self.telling = [(False, False)]
         self.texts: list[tuple[int, int, int, int]] = []  # element, start, end, block number
         stack, at, block = [0], 0, 0
         while True:
@@ -91,8 +111,9 @@ class Page:
             self.tags.append(tag)
             self.parents.append(stack[-1])
             attributes = m[3] or ""
-            words = frozenset(w for v in _NAMED.findall(attributes)
-                              for w in re.split(r"[^a-z0-9]+", v.lower())) if attributes else frozenset()
+            names = _NAMED.findall(attributes) if attributes else []
+            words = frozenset(w for _, v in names for w in re.split(r"[^a-z0-9]+", v.lower()))
+            self.telling.append(_telling(names) if words & NOT_TEXT_WORDS else (False, False))
             self.words.append(words | {"-hidden"} if attributes and _HIDDEN.search(attributes) else words)
             self.starts.append(m.start())
             self.ends.append(len(source))
@@ -163,12 +184,14 @@ class Page:
         """The text without the ``template``, a line for each block."""
         cut = {e for e, h in self.subtrees().items() if h in template} if template else set()
         inside = self.inside()
+        linked = self.linked() if any(maybe for _, maybe in self.telling) else []
         kept: list[bool] = []
         for e, (tag, parent, words) in enumerate(zip(self.tags, self.parents, self.words, strict=True)):
             framed = not inside[e] and (tag in ("header", "footer") or words & FRAME_WORDS)
             kept.append((parent < 0 or kept[parent]) and e not in cut and tag not in NOT_TEXT
                         and not framed and "-hidden" not in words
-                        and (tag in ("html", "body") or not words & NOT_TEXT_WORDS))
+                        and (tag in ("html", "body") or not (
+                            self.telling[e][0] or self.telling[e][1] and tag not in HEADINGS and linked[e])))
         main = any(k and tag in MAIN for k, tag in zip(kept, self.tags, strict=True))
         blocks: dict[int, list[str]] = {}
         for element, start, end, block in self.texts:

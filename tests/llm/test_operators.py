@@ -199,6 +199,11 @@ def test_boxes_repeated_inside_articles_are_cut(spark):
         *(f"Method\ntext {i}\nyes\n{i}" for i in range(8)), *["Method\ntext copied\nyes\nno"] * 6]
 
 
+def test_templates_of_a_section_are_cut_on_hosts_of_any_size(spark):
+    bodies = [f"<div>{'<div>Our week of offers</div>' if i < 6 else ''}<p>text {i}</p></div>" for i in range(100)]
+    assert _texts_of_pages(spark, bodies) == [f"text {i}" for i in range(100)]
+
+
 def test_parts_of_articles_with_telling_words_in_their_names_are_kept(spark):
     body = ("<article><h2 id=market-share><a href=#>Share</a></h2><section id=related-work>Others</section>"
             "<p id='notice-period'>A month</p><div class='share'>Send</div><div class='cookie-banner'>Agree</div>"

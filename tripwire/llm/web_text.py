@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 
 from tripwire.llm.storage import stored
 
-#: An element is part of the template if it is on this share of a host's pages, and on so many.
-#: A host then has at most 1 / share times as many such elements as its average page has elements.
-TEMPLATE_SHARE = 0.1
+#: An element is part of the template if it is on so many different pages of a host, however large that is.
 TEMPLATE_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -201,26 +199,28 @@ class Page:
         return "\n".join(line for line in lines if line)
 
 
-def templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """``host`` and ``template``: the hashes of the elements that recur on its pages."""
+def templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """``page`` and ``template``: the hashes of its elements that recur on its host.
+
+    ``pages`` has ``page, host, html``; equal pages of a host have the same ``page``.
+    """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, 256):
                 part = b.slice(at, 256)
-                found = [Page(s or "") for s in part.column(1).to_pylist()]
+                found = [Page(s or "") for s in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([page.article() for page in found], pa.int64()),
+                    [part.column(0), part.column(1), pa.array([page.article() for page in found], pa.int64()),
                      pa.array([sorted(set(page.subtrees().values())) for page in found], pa.list_(pa.int64()))],
-                    ["host", "article", "hashes"])
+                    ["page", "host", "article", "hashes"])
 
-    # A row without a hash counts the page itself.
-    on_page = pages.select("host", "html").mapInArrow(hashes, "host string, article long, hashes array<long>") \
-        .select("host", "article", F.explode_outer(F.concat("hashes", F.array(F.lit(-1).cast("long")))).alias("hash"))
-    counts = on_page.distinct().groupBy("host", "hash").count().where(F.col("count") >= least_pages)
-    counts = stored(counts, "subtree_counts")
-    total = counts.where("hash = -1").select("host", F.col("count").alias("pages"))
-    return (counts.where("hash != -1").join(total, "host").where(F.col("count") >= F.col("pages") * share)
-            .groupBy("host").agg(F.collect_list("hash").alias("template")))
+    on_page = stored(pages.select("page", "host", "html")
+                     .mapInArrow(hashes, "page long, host string, article long, hashes array<long>")
+                     .select("page", "host", "article", F.explode("hashes").alias("hash")), "page_subtrees")
+    recurring = (on_page.select("host", "hash", "article").distinct().groupBy("host", "hash").count()
+                 .where(F.col("count") >= least_pages).select("host", "hash"))
+    return (on_page.join(recurring.hint("merge"), ["host", "hash"])
+            .groupBy("page").agg(F.collect_set("hash").alias("template")))
 
 
 def extract(pages: DataFrame, **limits) -> DataFrame:
@@ -232,20 +232,14 @@ def extract(pages: DataFrame, **limits) -> DataFrame:
     """
     named = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)),
-        F.lit("")).alias("host"))
+        F.lit("")).alias("host")).withColumn("page", F.xxhash64("host", "html"))
     found = stored(templates(named, **limits), "templates")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:
-        sets: dict[int, frozenset[int]] = {}
-        out = []
-        for source, hashes in zip(html, template, strict=True):
-            key = hash(hashes.tobytes()) if hashes is not None else 0
-            if key not in sets:
-                sets[key] = frozenset(hashes.tolist() if hashes is not None else ())
-            out.append(Page(source or "").main_text(sets[key]))
-        return pd.Series(out, dtype="object")
-
-    return (named.join(found, "host", "left")
+        return pd.Series([Page(source or "").main_text(frozenset(hashes.tolist() if hashes is not None else ()))
+                          for source, hashes in zip(html, template, strict=True)], dtype="object")
+
+    return (named.join(found.hint("merge"), "page", "left")
             .select("page_id", "url", text("html", "template").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -230,6 +230,18 @@ def test_personal_data_and_words_that_give_it_away(spark):
     assert clean[1] is None and clean[60] == texts[60]
 
 
+def test_rare_names_far_from_an_address_give_it_away(spark):
+    # Made-up letters: two with one sender each, two copies of another, and many without an address.
+    rng = np.random.default_rng(5)
+    prose = [" ".join("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(200)) for _ in range(300)]
+    texts = [f"Quillfeather {prose[0]} q@post.example", f"Quillfeather {prose[1]} q@post.example",
+             f"Copied {prose[2]} unusualword c@post.example", f"Copied {prose[2]} unusualword c@post.example again",
+             f"Onceonly {prose[3]} o@post.example", *prose[4:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.terms] for r in privacy.find(rows).collect() if r.terms}
+    assert got == {0: ["Quillfeather"], 1: ["Quillfeather"]}
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "u3", "same"), (1, "u1", "same"), (2, None, None), (7, "a\nb", ""), (5, "u5", "é" * 70_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

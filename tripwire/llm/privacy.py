@@ -1,11 +1,12 @@
 """Personal data in texts, and the words that would give it away.
 
 Addresses and numbers are found by their form.  Taking them out is not enough
-where a rare word always stands near one of them: who reads the word can tell
+where a rare word always comes with one of them: who reads the word can tell
 whose address was there.  Over the whole corpus, a word's disclosure of an
 entity is the share of the entity's information content that the word carries,
 ``log(p(entity | word) / p(entity)) / -log p(entity)``.  Words at or above a
-threshold are marked too.  Everything here is made of DataFrame functions.
+threshold are marked too.  A document is judged by what the others show, so a
+word that only one text has tells nothing, and copies of a text are one text.  Everything here is made of DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwire.llm.components import components
 from tripwire.llm.storage import stored
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -33,11 +35,11 @@ KINDS = {
 }
 #: A word that discloses so much of an entity's information content is marked.
 DISCLOSURE = 0.9
-#: A word must stand near an entity in so many different surroundings.
-SURROUNDINGS = 3
-#: Characters before and after an entity that count as near it.
-NEAR = 120
-_WORD = r"\\p{L}{3,}"
+#: Weight of an entity's overall frequency in its estimated frequency beside a word.
+PRIOR = 0.5
+#: Texts that share one of so many sketches, each of so many smallest shingle hashes, count as copies.
+SKETCHES, SHINGLES = 8, 3
+_WORD = r"\p{L}{3,}"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -70,32 +72,48 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return out.withColumn("entities", F.concat(*kept)).drop("_text", *[f"_{k}" for k in KINDS])
 
 
-def disclosing_words(docs: DataFrame, disclosure: float = DISCLOSURE,
-                     surroundings: int = SURROUNDINGS) -> DataFrame:
+def _copies(texts: DataFrame) -> DataFrame:
+    """``node, component``: groups of copies and near-copies among ``texts`` (``doc_id, plain``)."""
+    sketches = F.expr(f"""transform(sequence(1, {SKETCHES}), s -> xxhash64(s, transform(sequence(1, {SHINGLES}),
+        k -> array_min(transform(shingles, h -> xxhash64(h, s, k))))))""")
+    keys = (texts.select("doc_id", F.split(F.lower("plain"), r"[^\p{L}\p{N}]+").alias("w"))
+            .select("doc_id", F.expr("""transform(sequence(1, greatest(size(w) - 4, 1)),
+                i -> xxhash64(slice(w, i, 5)))""").alias("shingles"))
+            .select("doc_id", F.explode(sketches).alias("key")))
+    keys = stored(keys, "text_sketches")
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
+    return components(keys.join(first, "key").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+
+
+def disclosing_words(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``doc_id, words``: the words in a document that give away one of its entities."""
-    near = F.expr(f"""transform(entities, e -> struct(lower(e.value) as entity, array_distinct(
-        regexp_extract_all(lower(concat(substring(text, greatest(e.start - {NEAR}, 0) + 1,
-            least(e.start, {NEAR})), ' | ', substring(text, e.end + 1, {NEAR}))), '{_WORD}', 0)) as words))""")
-    mentions = stored(with_entities(docs.select("doc_id", "text")).where(F.size("entities") > 0)
-                      .select("doc_id", F.explode(near).alias("m")).select("doc_id", "m.*"), "mentions")
-    entities = (mentions.groupBy("entity").agg(
-        F.count_distinct("doc_id").alias("n_entity"),
-        F.count_distinct(F.xxhash64("words")).alias("different")).where(F.col("different") >= surroundings))
-    pairs = (mentions.join(entities, "entity")
-             .select("doc_id", "entity", "n_entity", F.xxhash64("words").alias("around"),
-                     F.explode("words").alias("word")))
-    pairs = stored(pairs, "words_near_entities")
-    together = stored(pairs.groupBy("entity", "word").agg(
-        F.first("n_entity").alias("n_entity"), F.count_distinct("doc_id").alias("n_both"),
-        F.count_distinct("around").alias("different")).where(F.col("different") >= surroundings), "word_pairs")
-    wanted = together.select(F.xxhash64("word").alias("hash")).distinct()
-    every = docs.select(F.explode(F.array_distinct(F.transform(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD.replace("\\\\", "\\")), F.lit(0)), lambda w: F.xxhash64(w)))).alias("hash"))
-    counts = every.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.count("*").alias("n_word"))
-    information = -F.log2(F.col("n_entity") / F.lit(max(1, docs.count())))
-    told = F.log2(F.col("n_both") / F.greatest("n_word", "n_both")) + information
-    giving = (together.withColumn("hash", F.xxhash64("word")).join(counts, "hash")
-              .where(told >= information * disclosure).select("entity", "word"))
+    plain = F.regexp_replace("text", KINDS["email"][0], " ")
+    texts = stored(with_entities(docs.select("doc_id", "text")).where("size(entities) > 0 and doc_id is not null")
+                   .select("doc_id", plain.alias("plain"),
+                           F.expr("array_distinct(transform(entities, e -> lower(e.value)))").alias("entities")),
+                   "texts_with_entities")
+    mentions = texts.select("doc_id", F.explode("entities").alias("entity")).distinct()
+    mentions = mentions.join(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
+    rare = -F.log2(F.col("n_entity") / F.lit(max(1, docs.count())))
+
+    counts = (docs.select(F.explode(F.array_distinct(F.transform(
+        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w)))).alias("hash"))
+        .groupBy("hash").agg(F.count("*").alias("n_word")).where("n_word > 1"))
+    words = (texts.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("plain"), F.lit(_WORD), F.lit(0)))).alias("word")).distinct()
+        .withColumn("hash", F.xxhash64("word")).join(counts, "hash").drop("hash"))
+    # A word in more documents than this can't disclose the entity, even if it is in all of the entity's.
+    most = F.col("n_entity") * (1 + F.pow(F.lit(2.0), rare * (1 - disclosure)))
+    pairs = stored(words.join(mentions, "doc_id").where(F.col("n_word") <= most), "words_with_entities")
+
+    copies = _copies(texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    together = (pairs.join(copies, pairs["doc_id"] == copies["node"], "left").groupBy("entity", "word").agg(
+        F.first("n_entity").alias("n_entity"), F.first("n_word").alias("n_word"), F.count("*").alias("n_both"),
+        F.count_distinct(F.coalesce("component", "doc_id")).alias("different")))
+    without = F.greatest(F.col("n_word") - F.col("n_both"), F.lit(0))
+    told = F.log2((F.col("different") - 1 + PRIOR * F.pow(F.lit(2.0), -rare))
+                  / (F.col("different") - 1 + without + PRIOR)) + rare
+    giving = together.where((F.col("different") > 1) & (told >= rare * disclosure)).select("entity", "word")
     return pairs.join(giving, ["entity", "word"], "left_semi").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("word")).alias("words"))
 

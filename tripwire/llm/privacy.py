@@ -38,7 +38,7 @@ DISCLOSURE = 0.9
 #: Weight of an entity's overall frequency in its estimated frequency beside a word.
 PRIOR = 0.5
 #: Texts that share one of so many sketches, each of so many smallest shingle hashes, count as copies.
-SKETCHES, SHINGLES = 8, 3
+SKETCHES, SHINGLES = 24, 3
 _WORD = r"\p{L}{3,}"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 

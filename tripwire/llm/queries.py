@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import (mixing, near_text, packing, plane_files, privacy, toxicity, vectors, warc,
-                          web_text)
+from tripwire.llm import (mixing, near_text, packing, plane_files, privacy, ranked_search, toxicity, vectors,
+                          warc, web_text)
 from tripwire.llm.storage import folder, stored
 from tripwire.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are copies or near-copies, and which one of each stays."""
     return near_text.near_copies(read_table(spark, base_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_search.best_documents(read_table(spark, base_dir, "documents"),
+                                        read_table(spark, base_dir, "benchmark"), k=50)

@@ -9,7 +9,6 @@ executor or a repeated attempt therefore leaves at most an unnamed file.
 
 from __future__ import annotations
 
-import bisect
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -17,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Ids looked at for each shard when its bounds are chosen.
@@ -27,26 +26,23 @@ IDS_PER_SHARD = 64
 def range_bounds(df: DataFrame, key: str, rows_per_shard: int) -> list[int]:
     """Lower bounds of the second and later shards of about ``rows_per_shard`` rows.
 
-    The bounds come from ids picked by hash, ``IDS_PER_SHARD`` for each shard, so
-    what reaches the driver is a few ids per output file.
+    Ids are picked by hash, ``IDS_PER_SHARD`` for each shard, so a rerun finds the
+    same bounds.  Spark sorts them; only the bounds themselves reach the driver.
     """
-    n = df.select(key).count()
+    ids = df.select(F.col(key).cast("long").alias("id"))
+    n = ids.count()
     shards = max(1, round(n / rows_per_shard))
     if shards == 1:
         return []
     every = max(1, n // (shards * IDS_PER_SHARD))
-    picked = (df.select(F.col(key).alias("id")).where(F.col("id").isNotNull())
-              .where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0))
-    ids = np.sort(np.array([r[0] for r in picked.collect()], dtype=np.int64))
-    cuts = ids[[len(ids) * k // shards for k in range(1, shards)]] if len(ids) else ids
-    return sorted({int(x) for x in cuts})
+    picked = ids.where(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(every)) == 0))
+    placed = picked.withColumn("at", F.row_number().over(Window.orderBy("id")))
+    step = max(1, n // (shards * every))
+    return sorted({r.id for r in placed.where((F.col("at") % step == 0) & (F.col("at") >= step)).collect()})
 
 
-def in_ranges(df: DataFrame, key: str, bounds: list[int], *then: str) -> DataFrame:
-    """``df`` with its ``shard`` number, a partition for each shard, sorted by ``key`` and ``then``.
-
-    Null keys come first.
-    """
+def shard_column(key: str, bounds: list[int]) -> Column:
+    """The number of the shard that a key belongs to; null keys are in the first."""
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
         known = ids.notna()
@@ -54,14 +50,16 @@ def in_ranges(df: DataFrame, key: str, bounds: list[int], *then: str) -> DataFra
         out[known] = np.searchsorted(bounds, ids[known].astype("int64"), side="right")
         return pd.Series(out)
 
-    shard = shard_of(F.col(key)) if bounds else F.lit(0)
-    return (df.withColumn("shard", shard).repartitionById(len(bounds) + 1, F.col("shard"))
-            .sortWithinPartitions("shard", key, *then))
+    return shard_of(F.col(key)) if bounds else F.lit(0)
 
 
-def shard_number(key: int | None, bounds: list[int]) -> int:
-    """The shard of one key, as ``in_ranges`` deals it."""
-    return 0 if key is None else bisect.bisect_right(bounds, key)
+def in_ranges(df: DataFrame, key: str, bounds: list[int], *then: str) -> DataFrame:
+    """``df`` with its ``shard`` number, a partition for each shard, sorted by ``key`` and ``then``.
+
+    Null keys come first.
+    """
+    return (df.withColumn("shard", shard_column(key, bounds)).repartitionById(len(bounds) + 1, F.col("shard"))
+            .sortWithinPartitions("shard", key, *then))
 
 
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:

@@ -1,6 +1,8 @@
 """Window operators and rules on the small cases worked out by hand."""
 
 import datetime as dt
+import random
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,7 +115,10 @@ def test_trailing_aggregates_with_ties_and_null_keys(spark):
     # Worked out by hand: the event itself, and its key's events of the 600 s before it.
     expected = {"count(1)": [1, 2, 3, 1, 1, 2], "count(v)": [1, 2, 3, 1, 0, 2],
                 "sum(v)": [5, 6, 13, 2, None, 6], "min(v)": [5, 1, 1, 2, None, 2],
-                "max(v)": [5, 5, 7, 2, None, 4]}
+                "max(v)": [5, 5, 7, 2, None, 4], "avg(v)": [5, 3, 13 / 3, 2, None, 3],
+                "count_if(v > 4)": [1, 1, 2, 0, 0, 0], "count(DISTINCT v)": [1, 2, 3, 1, 0, 2],
+                "sum(v) / count(*)": [5, 3, 13 / 3, 2, None, 3], "count(*) - count(v)": [0, 0, 0, 0, 1, 0],
+                "sum(DISTINCT v)": [5, 6, 13, 2, None, 6]}
     for aggregate, want in expected.items():
         got = windows.trailing_aggregate(df, "ts", ["seq"], ["k"], 600, aggregate, "x")
         assert [r.x for r in got.orderBy("seq").collect()] == want, aggregate
@@ -122,7 +127,7 @@ def test_trailing_aggregates_with_ties_and_null_keys(spark):
 @pytest.mark.parametrize("change", [
     {"condition": "count(1) > 0"},
     {"group_keys": "nobody"},
-    {"window_kind": "trailing", "window_seconds": 60, "aggregate": "avg(length(message))",
+    {"window_kind": "trailing", "window_seconds": 60, "aggregate": "length(message)",
      "condition": "agg_value > 1"},
     {"window_kind": "trailing", "window_seconds": 60},
 ])
@@ -141,3 +146,34 @@ def test_versions_that_cannot_run_leave_the_last_good_one_in_force(spark, change
     facts = spark.createDataFrame([(1, "x"), (2, "y")], "seq bigint, message string")
     assert sorted((r.seq, r.rule_name) for r in fire_active(facts, book, "s", ["seq"]).collect()) == \
         [(1, "a"), (1, "b")]
+
+
+AGGREGATES = {
+    "count(1)": len,
+    "count(v)": lambda vs: sum(v is not None for v in vs),
+    "count_if(v % 2 = 0)": lambda vs: sum(v is not None and v % 2 == 0 for v in vs),
+    "count(DISTINCT v)": lambda vs: len({v for v in vs if v is not None}),
+    "avg(v)": lambda vs: mean(v for v in vs if v is not None) if any(v is not None for v in vs) else None,
+    "max(v) - min(v)": lambda vs: max(v for v in vs if v is not None) - min(v for v in vs if v is not None)
+    if any(v is not None for v in vs) else None,
+}
+
+
+@pytest.mark.parametrize("aggregate", AGGREGATES)
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_trailing_aggregates_equal_looking_at_every_window(spark, aggregate, keys):
+    """Bursts, ties, gaps and events exactly one window apart."""
+    rng = random.Random(4)
+    rows, t = [], 0
+    for i in range(400):
+        t += rng.choice([0, 0, 1, 7, 30, 59, 60, 61, 500])
+        rows.append((i, at(t), rng.choice(["a", "b", None]), rng.choice([None, 1, 2, 3, 4, 5])))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, k string, v int")
+    want = {}
+    for seq, ts, k, _ in rows:
+        window = [r[3] for r in rows if ts - dt.timedelta(seconds=60) < r[1] and (r[1], r[0]) <= (ts, seq)
+                  and (not keys or r[2] == k)]
+        want[seq] = AGGREGATES[aggregate](window)
+    got = {r.seq: r.x for r in windows.trailing_aggregate(df, "ts", ["seq"], keys, 60, aggregate, "x").collect()}
+    assert got == pytest.approx(want)

@@ -3,15 +3,18 @@
 Sliding windows are epoch-aligned ``[start, start + size)`` with one window
 starting every ``slide``; they use Spark's ``window`` so the same code runs on
 tables and streams.  Trailing windows ``(t - L, t]`` are evaluated per event
-with a range frame; see ``trailing_aggregate`` for how they stay parallel.
+from running counts or a range frame; see ``trailing_aggregate`` for how they stay parallel.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from math import gcd
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -111,28 +114,30 @@ def first_distinct_from_state(state: DataFrame, key: str, value: str, n: int = 2
                     F.array_join(F.transform("_vals", lambda x: x[value]), sep).alias(out)))
 
 
-# How the two partial results of a split trailing frame combine, by the
-# aggregate's outer function.
-_MERGES = {
-    "count": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
-    "sum": lambda a, b: F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b),
-    "min": lambda a, b: F.least(a, b),
-    "max": lambda a, b: F.greatest(a, b),
-}
-
-
-def merge_kind(aggregate: str) -> str | None:
-    """The merge kind of an aggregate text, or None when not supported."""
-    head = aggregate.strip().lower()
-    for kind in _MERGES:
-        if head.startswith(kind + "(") or head.startswith(kind + " ("):
-            depth, i = 0, head.index("(")
-            for j, ch in enumerate(head[i:], start=i):
-                depth += ch == "("
-                depth -= ch == ")"
-                if depth == 0:
-                    return kind if head[j + 1:].strip() == "" else None
-    return None
+#: Running counts restart in every slice of time; a trailing window is about so many slices long.
+SLICES = 32
+# A single count: of rows, of non-null values or of true conditions.
+_COUNT = re.compile(r"\s*(count|count_if)\s*\((.*)\)\s*", re.I | re.S)
+_DISTINCT = re.compile(r"\s*distinct\b(.*)", re.I | re.S)
+
+
+def _counted(df: DataFrame, aggregate: str) -> tuple[Column | None, Column | None]:
+    """What an aggregate counts: a condition on rows, or the column whose distinct values count."""
+    m = _COUNT.fullmatch(aggregate)
+    if not m:
+        return None, None
+    inner = m[2].strip()
+    if m[1].lower() == "count" and inner == "*":
+        return F.lit(True), None
+    distinct = _DISTINCT.fullmatch(inner)
+    try:
+        value = F.expr(distinct[1] if distinct else inner)
+        df.select(value)
+    except (AnalysisException, ParseException):  # several columns, or more than one call
+        return None, None
+    if distinct:
+        return None, value
+    return (value.isNotNull() if m[1].lower() == "count" else F.coalesce(value, F.lit(False))), None
 
 
 def trailing_aggregate(df: DataFrame, ts: str, tie: list[str], keys: list[str],
@@ -141,41 +146,99 @@ def trailing_aggregate(df: DataFrame, ts: str, tie: list[str], keys: list[str],
     """Per event ``e``: ``aggregate`` over the events of its key group with time
     in ``(e.ts - L, e.ts]`` that do not come after ``e`` in (ts, *tie) order.
 
-    Parallel plan: time is cut into buckets of width ``L``; every event is
-    kept in its own bucket and copied once into the next bucket as context,
-    so each (key, bucket) partition holds all it needs.  A hot key is split
-    across its buckets and no single unpartitioned window runs.  The frame is
-    split into strictly earlier times (range frame) and equal times up to the
-    event (row frame over ties), merged by the aggregate's kind.
+    ``aggregate`` is any Spark SQL aggregate expression.  Null keys are a group,
+    and ``tie`` must tell events of equal time apart.  There are three plans, by
+    what is asked and never by the data's size: running counts for a count, a
+    window frame for any other single function, and a join of each event with its
+    window for what has no frame, such as a quotient of two aggregates.
+    """
+    condition, distinct = _counted(df, aggregate)
+    if condition is not None:
+        return _trailing_by_running_count(df, ts, tie, keys, length_s, condition, out)
+
+    def over(window: WindowSpec) -> Column:
+        if distinct is not None:  # frames have no distinct counts, but sets
+            return F.size(F.collect_set(distinct).over(window)).cast("bigint")
+        return F.expr(aggregate).over(window)
+
+    try:
+        df.select(over(Window.orderBy(ts)))
+    except AnalysisException:
+        return _trailing_by_join(df, ts, tie, keys, length_s, aggregate, out)
+    return _trailing_by_frame(df, ts, tie, keys, length_s, over, out)
+
+
+def _trailing_by_running_count(df: DataFrame, ts: str, tie: list[str], keys: list[str],
+                               length_s: int, condition: Column, out: str) -> DataFrame:
+    """An event adds one at its time and takes it back when it leaves the window.
+
+    The count at any event is the sum of all changes up to it: those of earlier
+    slices of time, from a small table of slice totals, and those before it in its
+    own slice.  So a burst of events is spread over its slices.
+    """
+    length = int(length_s * 1_000_000)
+    group = F.struct(F.lit(0).alias("_all"), *keys)  # never null itself, so null keys join like others
+    rows = df.select("*", group.alias("_group"), F.unix_micros(ts).alias("_us"),
+                     condition.cast("int").alias("_change"), F.lit(1).alias("_is_event"))
+    gone = rows.where("_change = 1").select("_group", (F.col("_us") + length).alias("_us"),
+                                            F.lit(-1).alias("_change"), F.lit(0).alias("_is_event"))
+    width = max(1, length // SLICES)
+    both = rows.unionByName(gone, allowMissingColumns=True).withColumn(
+        "_slice", F.floor(F.col("_us") / F.lit(width)))
+    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (both.groupBy("_group", "_slice").agg(F.sum("_change").alias("_total"))
+              .select("_group", "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before")))
+    inside = (Window.partitionBy("_group", "_slice").orderBy("_us", "_is_event", *tie)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = both.withColumn("_here", F.sum("_change").over(inside)).where("_is_event = 1")
+    return (running.join(totals, ["_group", "_slice"])
+            .select(*df.columns, (F.col("_before") + F.col("_here")).cast("bigint").alias(out)))
+
+
+def _in_buckets(df: DataFrame, ts: str, length: int) -> DataFrame:
+    """``df`` cut into buckets as long as the window; every event also goes into the next bucket, as context."""
+    return (df.withColumn("_us", F.unix_micros(F.col(ts)))
+            .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("_part", F.floor(F.col("_us") / F.lit(length)) + F.when(F.col("_own"), 0).otherwise(1)))
+
+
+def _trailing_by_frame(df: DataFrame, ts: str, tie: list[str], keys: list[str], length_s: int,
+                       over: Callable[[WindowSpec], Column], out: str) -> DataFrame:
+    """A range frame in each bucket.
+
+    A frame orders by one number, so events of equal time get places less than half
+    a microsecond apart: enough to order them, too little to change who is in a window.
     """
-    kind = merge_kind(aggregate)
-    if kind is None:
-        raise ValueError(f"unsupported trailing aggregate: {aggregate!r}")
-    length_us = int(length_s * 1_000_000)
-    merge = _MERGES[kind]
-    base = (df.withColumn("_us", F.unix_micros(F.col(ts)))
-            .withColumn("_bucket", F.floor(F.col("_us") / F.lit(length_us))))
-    copies = base.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
-    copies = copies.withColumn("_part", F.col("_bucket") + F.when(F.col("_own"), 0).otherwise(1))
+    length = int(length_s * 1_000_000)
+    places = 1 << 62 - (2 * length).bit_length()  # of events within one microsecond
     part = [*keys, "_part"]
-    earlier = (Window.partitionBy(*part).orderBy("_us")
-               .rangeBetween(-(length_us - 1), -1))
-    peers = (Window.partitionBy(*part, "_us").orderBy(*tie)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    agg = F.expr(aggregate)
-    framed = copies.select(
-        *df.columns, "_own",
-        agg.over(earlier).alias("_before"),
-        agg.over(peers).alias("_ties"))
-    return (framed.where("_own")
-            .select(*df.columns, merge(F.col("_before"), F.col("_ties")).alias(out)))
+    at_time = Window.partitionBy(*part).orderBy("_us")
+    in_order = Window.partitionBy(*part).orderBy("_us", *tie)
+    nth = F.row_number().over(in_order) - F.rank().over(at_time)
+    placed = _in_buckets(df, ts, length).withColumn("_nth", nth).withColumn(
+        "_at", (F.col("_us") - (F.col("_part") - 1) * length) * places + F.col("_nth"))
+    frame = Window.partitionBy(*part).orderBy("_at").rangeBetween(-(length * places - places // 2), 0)
+    return placed.withColumn(out, over(frame)).where("_own").select(*df.columns, out)
+
+
+def _trailing_by_join(df: DataFrame, ts: str, tie: list[str], keys: list[str], length_s: int,
+                      aggregate: str, out: str) -> DataFrame:
+    """Every event joined with the events of its window, then any aggregate; work grows with their number."""
+    length = int(length_s * 1_000_000)
+    place = F.struct("_us", *tie)
+    seen = _in_buckets(df.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys)), ts, length)
+    events = seen.where("_own").select(F.col("_group").alias("_g"), F.col("_part").alias("_p"), place.alias("_place"),
+                                       F.struct(*df.columns).alias("_event"))
+    return (events.join(seen, (F.col("_g") == F.col("_group")) & (F.col("_p") == F.col("_part"))
+                        & (F.col("_us") > F.col("_place._us") - length) & (place <= F.col("_place")))
+            .groupBy("_g", "_place").agg(F.first("_event").alias("_event"), F.expr(aggregate).alias(out))
+            .select(*[F.col("_event")[c].alias(c) for c in df.columns], out))
 
 
 def trailing_count(df: DataFrame, ts: str, tie: list[str], keys: list[str],
                    length_s: int, out: str = "event_count") -> DataFrame:
     """Events of the trailing ``(t - L, t]`` up to each event, per key group."""
-    counted = trailing_aggregate(df, ts, tie, keys, length_s, "count(1)", out)
-    return counted.withColumn(out, F.col(out).cast("bigint"))
+    return trailing_aggregate(df, ts, tie, keys, length_s, "count(1)", out)
 
 
 def alive_as_of(df: DataFrame, ts: str, as_of: datetime, lifetime_s: int) -> DataFrame:

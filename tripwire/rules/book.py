@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tripwire.operators.windows import merge_kind
 from tripwire.rules.table import RULE_FIELDS, distinct_rules
 
 # Largest rule table accepted on one load; a rule table is code, not data.
@@ -95,8 +94,6 @@ def _check_rule(facts: DataFrame, names: set[str], r: Rule) -> list:
             raise ValueError(f"{r.rule_name}: unknown window_kind {r.window_kind!r}")
         if r.aggregate is None:
             raise ValueError(f"{r.rule_name}: a window needs an aggregate")
-        if r.window_kind == "trailing" and merge_kind(r.aggregate) is None:
-            raise ValueError(f"{r.rule_name}: aggregate {r.aggregate!r} cannot run over a trailing window")
         agg_type = facts.agg(F.expr(r.aggregate).alias("agg_value")).schema[0].dataType
         seen = facts.withColumn("agg_value", F.lit(None).cast(agg_type))
     elif r.aggregate is not None:

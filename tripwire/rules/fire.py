@@ -8,10 +8,13 @@ facts, inside whole-stage code generation; nothing joins facts to rules.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.operators.windows import merge_kind, trailing_aggregate
+from tripwire.operators.windows import trailing_aggregate
 from tripwire.rules.book import Rule, RuleBook, RuleVersion
 
 
@@ -61,23 +64,19 @@ def fire_in_force(facts: DataFrame, book: RuleBook, rule_set: str, time: str,
     return fire(facts, guarded, keep)
 
 
-def fire_trailing(events: DataFrame, version: RuleVersion, ts: str, tie: list[str],
+def fire_trailing(events: DataFrame, rules: list[Rule], ts: str, tie: list[str],
                   keep: list[str], retention_s: int | None = None) -> DataFrame:
-    """Trailing-window rules of one version: each rule's prefilter, grouping,
-    window length, aggregate and threshold come from its row."""
+    """Trailing-window rules: each one's prefilter, grouping, window length,
+    aggregate and threshold come from its row.  One row per event and firing rule."""
     outs = []
-    for r in version.rules:
+    for r in rules:
         if r.window_kind != "trailing":
             continue
         if retention_s is not None and r.window_seconds > retention_s:
             raise ValueError(f"rule {r.rule_name}: window {r.window_seconds}s is longer "
                              f"than the kept history ({retention_s}s)")
-        if merge_kind(r.aggregate or "") is None:
-            raise ValueError(f"rule {r.rule_name}: aggregate {r.aggregate!r} cannot run "
-                             "over a trailing window")
         kept = events.where(F.expr(r.prefilter)) if r.prefilter else events
-        keys = list(r.group_keys)
-        agg = trailing_aggregate(kept, ts, tie, keys, r.window_seconds, r.aggregate, "agg_value")
+        agg = trailing_aggregate(kept, ts, tie, list(r.group_keys), r.window_seconds, r.aggregate, "agg_value")
         msg = F.expr(r.message).cast("string") if r.message else F.lit(None).cast("string")
         outs.append(agg.where(F.expr(r.condition)).select(
             *keep, F.lit(r.rule_name).alias("rule_name"),
@@ -86,6 +85,26 @@ def fire_trailing(events: DataFrame, version: RuleVersion, ts: str, tie: list[st
     return _union(outs, events, keep)
 
 
+def fire_trailing_in_force(events: DataFrame, book: RuleBook, rule_set: str, ts: str, tie: list[str],
+                           keep: list[str], retention_s: int | None = None) -> DataFrame:
+    """Each event judged by the trailing rules of the version in force at its
+    time; its windows also hold events older than that version."""
+    outs = []
+    for v, start, until in book.intervals(rule_set):
+        longest = max((r.window_seconds for r in v.rules if r.window_kind == "trailing"), default=0)
+        seen = events.where(F.col(ts) > F.lit(start - timedelta(seconds=longest)))
+        judged = F.col(ts) >= F.lit(start)
+        if until is not None:
+            seen = seen.where(F.col(ts) < F.lit(until))
+        fired = fire_trailing(seen, v.rules, ts, tie, list(dict.fromkeys([*keep, ts])), retention_s)
+        outs.append(fired.where(judged).select(*keep, F.lit(v.version).cast("bigint").alias("version"),
+                                               "rule_name", "agg_value", "alert_message"))
+    if not outs:
+        return _union([], events, keep).select(*keep, F.lit(None).cast("bigint").alias("version"),
+                                               "rule_name", "agg_value", "alert_message")
+    return reduce(DataFrame.unionByName, outs)
+
+
 def fire_sliding(facts: DataFrame, version: RuleVersion, ts: str) -> DataFrame:
     """Sliding-window rules of one version, one row per window, group and rule."""
     outs = []
@@ -118,8 +137,4 @@ def _union(outs: list[DataFrame], events: DataFrame, keep: list[str]) -> DataFra
                              F.lit(None).cast("double").alias("agg_value"),
                              F.lit(None).cast("string").alias("alert_message")
                              ).where(F.lit(False))
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result
-
+    return reduce(DataFrame.unionByName, outs)

@@ -1,15 +1,17 @@
 """Stream forms equal their table forms, across several micro-batches."""
 
+import datetime as dt
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
-from tripwire.plans import logins, messages, payments
+from tripwire.plans import login_rules, logins, messages, payments, rule_jobs
 from tripwire.session import checkpoint_root
+from tripwire.sources.kafka import KAFKA_SCHEMA
 from tripwire.sources.tables import read_table
-from tripwire.streaming import history, jobs, rule_streams
+from tripwire.streaming import history, jobs, rule_streams, slices
 
 
 def parts_stream(spark, sf001, table, n=3):
@@ -56,20 +58,67 @@ def test_multi_ip_stream_resumes_from_checkpoint(spark, sf001):
     assert rows_of_spark(first) == rows_of_spark(again) == rows_of_spark(table)
 
 
-def test_late_payments_are_counted_however_batches_are_cut(spark, sf001):
-    feed = read_table(spark, sf001, "txn_feed")
-    table = payments.trailing_txn_count_global(spark, sf001)
-    expected = rows_of_spark(table)
+def feed_by_offset(spark, feed, n):
+    """The feed in ``n`` batches by offset, so that a lagging partition's messages come late."""
     last = feed.agg(F.max("offset")).first()[0] + 1
-    for n in (2, 4):  # by offset, so that a lagging partition's messages come late
-        landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
-        for i in range(n):
-            feed.where(F.floor(F.col("offset") * n / last) == i).coalesce(1) \
-                .write.parquet(f"{landing}/part={i}")
-        source = (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
-                  .option("recursiveFileLookup", "true").parquet(landing))
-        stream = history.txn_trailing_alert_stream(spark, sf001, source=source)
-        assert rows_of_spark(stream.select(*table.columns)) == expected
+    landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
+    for i in range(n):
+        feed.where(F.floor(F.col("offset") * n / last) == i).coalesce(1).write.parquet(f"{landing}/part={i}")
+    return (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(landing))
+
+
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_payment_rules_agree_however_batches_are_cut(spark, sf001, monkeypatch, compact_every):
+    """History is forgotten after every other batch, or never."""
+    monkeypatch.setattr(slices.WindowedResults.__init__, "__defaults__", (None, None, compact_every))
+    feed = read_table(spark, sf001, "txn_feed")
+    count = payments.trailing_txn_count_global(spark, sf001)
+    rules = rule_jobs.txn_rules_in_force(spark, sf001)
+    stream = history.txn_trailing_alert_stream(spark, sf001, source=feed_by_offset(spark, feed, 4))
+    assert rows_of_spark(stream.select(*count.columns)) == rows_of_spark(count)
+    alerts = history.txn_rules_reload_stream(spark, sf001, source=feed_by_offset(spark, feed, 3))
+    key = ["partition", "offset", "rule_name", "version"]
+    assert rows_of_spark(alerts.select(*key)) == rows_of_spark(rules.select(*key))
+
+
+def test_login_rules_stream_equals_table_across_a_restart_and_a_new_version(spark, sf001):
+    run_id = uuid.uuid4().hex
+    expected = rows_of_spark(login_rules.login_rules_in_force(spark, sf001))
+    assert {r[2] for r in expected} == {1, 2, 3}  # versions
+    rules = read_table(spark, sf001, "rule_versions")
+    objects = parts_stream(spark, sf001, "json_login_feed", 2)
+    before = history.login_rules_reload_stream(
+        spark, sf001, run_id=run_id, lines=parts_stream(spark, sf001, "login_feed", 2), objects=objects,
+        rules=lambda: rules.where("version < 3"))
+    assert {r.version for r in before.select("version").distinct().collect()} == {1, 2}
+    # Version 3 comes to light after its time; the logins that come with it are copies.
+    after = history.login_rules_reload_stream(
+        spark, sf001, run_id=run_id, lines=parts_stream(spark, sf001, "login_feed", 1), objects=objects)
+    assert rows_of_spark(after) == expected
+
+
+def payment(offset, second, customer, amount):
+    return (None, f'{{"id": {customer}, "amount": {amount}}}'.encode(), "payments", 0, offset,
+            dt.datetime(2025, 3, 7) + dt.timedelta(seconds=second), 0)
+
+
+def test_a_late_refund_takes_an_alert_back(spark, sf001):
+    """Made-up payments; the refund comes in a batch of its own."""
+    run_id = uuid.uuid4().hex
+    landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
+
+    def after(*rows):
+        spark.createDataFrame(rows, KAFKA_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(KAFKA_SCHEMA).parquet(landing)
+        found = history.txn_rules_reload_stream(spark, sf001, run_id=run_id, source=source)
+        return sorted((r.offset, r.rule_name, r.agg_value) for r in found.collect())
+
+    assert after(payment(1, 0, 7, 900), payment(2, 100, 7, 200), payment(3, 650, 7, 900)) == [
+        (2, "big_spender", 1100), (3, "big_spender", 1100)]
+    assert after(payment(4, 60, 7, -150)) == []
+    # The refund is read again (a copy), and another late payment brings the alerts back.
+    assert after(payment(4, 60, 7, -150), payment(5, 99, 7, 60)) == [(2, "big_spender", 1010), (3, "big_spender", 1010)]
 
 
 @pytest.mark.parametrize(("job", "table", "columns"), [

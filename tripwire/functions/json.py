@@ -25,18 +25,51 @@ def _c(col: str | Column) -> Column:
 
 def json_fields(text: str | Column) -> Column:
     """Top-level fields of a JSON object; null for non-objects and bad JSON."""
-    return _only(text, FIELDS_TYPE)
+    return F.get(json_objects(text), 0)
 
 
-def _only(text: str | Column, kind: str) -> Column:
-    """The one value a text holds, null for anything else.
+def json_objects(text: str | Column) -> Column:
+    """A list with the fields of the JSON object that a text holds; empty for anything else.
+
+    Explode it to parse a text once: filters on what comes out don't parse it again.
+    """
+    return _values(text, FIELDS_TYPE)
+
+
+def _values(text: str | Column, kind: str) -> Column:
+    """The one value a text holds, in a list; an empty list for anything else.
 
     The parser ignores what follows a value, so the text is read as the single
     element of a list: more text or a second value then breaks the list or shows in it.
     """
-    values = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<{kind}>",
-                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    read = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<{kind}>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.flatten(F.filter(F.array(read), lambda v: (F.size(v) == 1) & F.get(v, 0).isNotNull()))
+
+
+#: A character that no text may hold; it marks numbers while they pass through the parser.
+_MARK = "\ufdd0"
+_STRING_OR_REST = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'
+_NUMBER = r"(?<![0-9.eE+-])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-])"
+#: What a text with a number has that the parser would write in another way.
+_REWRITTEN = r"\.[0-9]*0(?![0-9])|[0-9][eE]|[0-9.]{16}|-0|0\.000"
+
+
+def mark_numbers(text: str | Column) -> Column:
+    """JSON text whose numbers the parser gives back as written; see ``unmarked``."""
+    def marked(part: Column) -> Column:
+        return F.when(part.startswith('"'), part).otherwise(
+            F.regexp_replace(part, _NUMBER, f'"{_MARK}$0{_MARK}"'))
+
+    parts = F.regexp_extract_all(_c(text), F.lit(_STRING_OR_REST), F.lit(0))
+    return F.when(_c(text).rlike(_REWRITTEN), F.array_join(F.transform(parts, marked), "")).otherwise(_c(text))
+
+
+def unmarked(fields: str | Column) -> Column:
+    """Fields of a text that went through ``mark_numbers``, with numbers as written."""
+    marked = F.exists(F.map_values(_c(fields)), lambda v: v.contains(_MARK))
+    return F.when(marked, F.transform_values(_c(fields), lambda _, v: F.regexp_replace(v, f'"?{_MARK}"?', ""))) \
+        .otherwise(_c(fields))
 
 
 def json_reject_reason(text: str | Column, fields: str | Column) -> Column:
@@ -44,7 +77,7 @@ def json_reject_reason(text: str | Column, fields: str | Column) -> Column:
     t, m = _c(text), _c(fields)
     return (F.when(t.isNull(), F.lit("null_value"))
             .when(m.isNotNull(), F.lit(None).cast("string"))
-            .when(_only(t, "string").isNull() & (F.trim(t) != "null"), F.lit("not_json"))
+            .when((F.size(_values(t, "string")) == 0) & (F.trim(t) != "null"), F.lit("not_json"))
             .otherwise(F.lit("not_object")))
 
 

@@ -64,7 +64,7 @@ def parse_key_list(df: DataFrame, text: str = "text", keep: list[str] | None = N
     keep = keep or []
     t = df.select(*keep, F.col(text).alias("_text"), split_tokens(text).alias("_tok"))
     good = F.col("_text").isNotNull() & (F.size("_tok") >= 1)
-    reason = F.when(F.col("_text").isNull(), "null_value").otherwise("no_tokens")
+    reason = F.when(F.col("_text").isNull(), "null_value").otherwise("no_account")
     out = [first_token(F.col("_tok")).alias(key_name), rest_tokens(F.col("_tok")).alias(list_name)]
     return _finish(t, good, reason, out, keep, strict)
 
@@ -91,14 +91,20 @@ def parse_name_count(df: DataFrame, text: str = "value", keep: list[str] | None
 
 
 def parse_json_object(df: DataFrame, text: str = "text", keep: list[str] | None = None,
-                      strict: bool = False) -> Parsed:
-    """A JSON object as ``fields: map<string,string>`` of its top-level keys."""
+                      strict: bool = False, as_written: bool = True) -> Parsed:
+    """A JSON object as ``fields: map<string,string>`` of its top-level keys.
+
+    Without ``as_written``, numbers may come in another form (``1.50`` as ``1.5``),
+    which is cheaper and enough where they are cast anyway.
+    """
     keep = keep or []
+    source = J.mark_numbers(text) if as_written else F.col(text)
+    rows = df.select(*keep, F.explode(J.json_objects(source)).alias("fields"))
+    if as_written:
+        rows = rows.withColumn("fields", J.unmarked("fields"))
     t = df.select(*keep, F.col(text).alias("_text"), J.json_fields(text).alias("_fields"))
-    good = F.col("_fields").isNotNull()
-    reason = J.json_reject_reason(F.col("_text"), F.col("_fields"))
-    rows = t.where(good).select(*keep, F.col("_fields").alias("fields"))
-    rejects = t.where(~good).select(*keep, F.col("_text").alias("raw"), reason.alias("reason"))
+    rejects = t.where(F.col("_fields").isNull()).select(
+        *keep, F.col("_text").alias("raw"), J.json_reject_reason(F.col("_text"), F.col("_fields")).alias("reason"))
     if strict:
         bad = rejects.first()
         if bad is not None:
@@ -128,7 +134,7 @@ def json_to_transaction(messages: DataFrame, text: str = "text",
     """
     keep = keep or []
     parsed = parse_json_object(messages.withColumn("_time", F.col(time)), text,
-                               keep + ["_time"], strict)
+                               keep + ["_time"], strict, as_written=False)
     m = F.col("fields")
     rows = parsed.rows.select(
         *keep,

@@ -114,16 +114,36 @@ def first_distinct_from_state(state: DataFrame, key: str, value: str, n: int = 2
                     F.array_join(F.transform("_vals", lambda x: x[value]), sep).alias(out)))
 
 
+def sliding_aggregate(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int,
+                      aggregate: str, out: str = "agg_value") -> DataFrame:
+    """Any Spark SQL aggregate per key and window.
+
+    Counts are summed from panes, and distinct counts start from the distinct
+    values of each pane; for other aggregates every row goes into all its windows.
+    """
+    condition, distinct = _counted(df, aggregate)
+    pane = F.window(ts, f"{_pane_seconds(size_s, slide_s)} seconds").start.alias("_pane")
+    window = _window(ts if condition is None and distinct is None else "_pane", size_s, slide_s).alias("w")
+    if condition is not None:
+        panes = df.groupBy(pane, *keys).agg(F.count_if(condition).alias("_n"))
+        return _unpack(panes.groupBy(window, *keys).agg(F.sum("_n").alias(out)), [*keys, out])
+    if distinct is not None:
+        panes = df.select(pane, *keys, distinct.alias("_value")).distinct()
+        return _unpack(panes.groupBy(window, *keys).agg(F.count_distinct("_value").alias(out)), [*keys, out])
+    return _unpack(df.groupBy(window, *keys).agg(F.expr(aggregate).alias(out)), [*keys, out])
+
+
 #: Running counts restart in every slice of time; a trailing window is about so many slices long.
 SLICES = 32
 # A single count: of rows, of non-null values or of true conditions.
 _COUNT = re.compile(r"\s*(count|count_if)\s*\((.*)\)\s*", re.I | re.S)
 _DISTINCT = re.compile(r"\s*distinct\b(.*)", re.I | re.S)
+_SET_SIZE = re.compile(r"\s*size\s*\(\s*collect_set\s*\((.*)\)\s*\)\s*", re.I | re.S)
 
 
 def _counted(df: DataFrame, aggregate: str) -> tuple[Column | None, Column | None]:
     """What an aggregate counts: a condition on rows, or the column whose distinct values count."""
-    m = _COUNT.fullmatch(aggregate)
+    m = _COUNT.fullmatch(_SET_SIZE.sub(r"count(distinct \1)", aggregate))
     if not m:
         return None, None
     inner = m[2].strip()

@@ -9,6 +9,7 @@ from tripwire.functions import json as J
 from tripwire.operators import parse, windows
 from tripwire.plans.inputs import json_login_objects
 from tripwire.rules.book import RuleBook
+from tripwire.rules.fire import fire_sliding
 from tripwire.sources.tables import read_table
 
 
@@ -76,7 +77,6 @@ def rules_sliding_logins(spark: SparkSession, base_dir: str,
     One row per window, group and firing rule; ``group_key`` is the group's
     key values as JSON.
     """
-    from tripwire.rules.fire import fire_sliding
     book = RuleBook.load(spark, read_table(spark, base_dir, "rule_versions")
                          .where(F.col("rule_set") == rule_set))
     version = book.active(rule_set)
@@ -84,4 +84,4 @@ def rules_sliding_logins(spark: SparkSession, base_dir: str,
         raise ValueError(f"rule set {rule_set!r} has no valid version")
     objects = json_login_objects(spark, base_dir).rows
     facts = parse.declared_fact(objects, version.fact_schema, ["timestamp"]).rows
-    return fire_sliding(facts, version, "timestamp")
+    return fire_sliding(facts, version.rules, "timestamp")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators import parse, windows
+from tripwire.operators.intervals import merge_intervals
 from tripwire.operators.transforms import word_count
 from tripwire.plans.inputs import login_ips, login_messages
 from tripwire.sources.kafka import drop_resent, to_kafka_records, utf8
@@ -26,6 +27,27 @@ def multi_ip_alert_batch(spark: SparkSession, base_dir: str, size_s: int = 600,
     return windows.at_least(sets, "n_ips", threshold)
 
 
+def multi_ip_incidents(spark: SparkSession, base_dir: str, size_s: int = 600, slide_s: int = 60,
+                       threshold: int = 2) -> DataFrame:
+    """Bursts of multi-IP alerts: an account's alerts whose windows overlap or
+    touch are one incident, with all addresses seen in it."""
+    alerts = multi_ip_alert_batch(spark, base_dir, size_s, slide_s, threshold)
+    together = F.array_distinct(F.flatten(F.collect_set("ips")))
+    found = merge_intervals(alerts, ["account"], "window_start", "window_end", size_s,
+                            {"n_windows": F.count("*"), "ips": together},
+                            {"n_windows": F.sum("n_windows"), "ips": together})
+    return found.select("account", F.col("window_start").alias("incident_start"),
+                        F.col("window_end").alias("incident_end"), "n_windows",
+                        F.size("ips").cast("bigint").alias("n_ips"), F.array_sort("ips").alias("ips"))
+
+
+def login_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login messages without an account, which no alert can be about: null
+    values and lines of nothing but spaces."""
+    return parse.parse_key_list(login_messages(spark, base_dir), "text",
+                                ["topic", "partition", "offset", "timestamp"]).rejects
+
+
 def sliding_distinct_ips(spark: SparkSession, base_dir: str, size_s: int = 30,
                          slide_s: int = 10) -> DataFrame:
     """Each account's distinct IPs per sliding window (default 30 s every 10 s)."""
@@ -88,7 +110,7 @@ def first_two_values_batch(spark: SparkSession, base_dir: str, size_s: int = 60,
                                          "value", size_s, slide_s, n)
 
 
-def alert_publish_kafka(spark: SparkSession, base_dir: str, topic: str = "alerts") -> DataFrame:
+def alert_records(spark: SparkSession, base_dir: str, topic: str = "alerts") -> DataFrame:
     """Multi-IP alerts as keyless Kafka records with a JSON value."""
     alerts = multi_ip_alert_batch(spark, base_dir)
     value = F.to_json(F.struct(F.unix_seconds("window_end").alias("window_end"),

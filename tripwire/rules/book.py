@@ -196,6 +196,22 @@ class RuleBook:
                 out.append((v, v.published_at, nxt))
         return out
 
+    def changed_since(self, earlier: "RuleBook", rule_set: str) -> datetime | None:
+        """The time from which on this book has other rules in force than an ``earlier`` one."""
+        def times(book: RuleBook) -> set[tuple]:
+            return {(start, until, v.version, v.fact_schema_ddl, tuple(v.rules))
+                    for v, start, until in book.intervals(rule_set)}
+
+        return min((t[0] for t in times(self) ^ times(earlier)), default=None)
+
+    def latest_with(self, rule_set: str, rule_name: str) -> Rule | None:
+        """A rule as the highest valid version that holds it has it, whether that version runs or not."""
+        for v in sorted(self.of(rule_set), key=lambda v: -v.version):
+            for r in v.rules if v.valid else ():
+                if r.rule_name == rule_name:
+                    return r
+        return None
+
     def validity_frame(self, spark: SparkSession) -> DataFrame:
         """rule_set, version, published_at, valid, error, active_version."""
         schema = StructType([

@@ -8,13 +8,14 @@ facts, inside whole-stage code generation; nothing joins facts to rules.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.operators.windows import trailing_aggregate
+from tripwire.operators.windows import sliding_aggregate, trailing_aggregate
 from tripwire.rules.book import Rule, RuleBook, RuleVersion
 
 
@@ -105,30 +106,48 @@ def fire_trailing_in_force(events: DataFrame, book: RuleBook, rule_set: str, ts:
     return reduce(DataFrame.unionByName, outs)
 
 
-def fire_sliding(facts: DataFrame, version: RuleVersion, ts: str) -> DataFrame:
-    """Sliding-window rules of one version, one row per window, group and rule."""
+def fire_sliding(facts: DataFrame, rules: list[Rule], ts: str) -> DataFrame:
+    """Sliding-window rules: one row per window, group and firing rule, with the
+    group's keys as a JSON object (those that are null left out)."""
     outs = []
-    for r in version.rules:
+    for r in rules:
         if r.window_kind != "sliding":
             continue
         kept = facts.where(F.expr(r.prefilter)) if r.prefilter else facts
         keys = list(r.group_keys)
-        grouped = (kept.groupBy(F.window(ts, f"{r.window_seconds} seconds",
-                                         f"{r.slide_seconds} seconds").alias("w"), *keys)
-                   .agg(F.expr(r.aggregate).alias("agg_value")))
+        grouped = sliding_aggregate(kept, ts, keys, r.window_seconds, r.slide_seconds, r.aggregate)
         msg = F.expr(r.message).cast("string") if r.message else F.lit(None).cast("string")
         outs.append(grouped.where(F.expr(r.condition)).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.lit(r.rule_name).alias("rule_name"),
-            F.to_json(F.struct(*keys)).alias("group_key"),
+            "window_start", "window_end", F.lit(r.rule_name).alias("rule_name"),
+            (F.to_json(F.struct(*keys)) if keys else F.lit("{}")).alias("group_key"),
             F.col("agg_value").cast("string").alias("agg_value"),
             msg.alias("alert_message")))
     if not outs:
         raise ValueError("version has no sliding rules")
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result
+    return reduce(DataFrame.unionByName, outs)
+
+
+def fire_sliding_in_force(facts_of: Callable[[RuleVersion], DataFrame], book: RuleBook, rule_set: str,
+                          ts: str) -> DataFrame | None:
+    """Each window judged by the version in force at its end, over all its facts.
+
+    ``facts_of`` gives the facts that a version's rules see, older ones included.
+    None when no version with sliding rules is ever in force.
+    """
+    outs = []
+    for v, start, until in book.intervals(rule_set):
+        rules = [r for r in v.rules if r.window_kind == "sliding"]
+        if not rules:
+            continue
+        longest = max(r.window_seconds for r in rules)
+        facts = facts_of(v).where(F.col(ts) >= F.lit(start - timedelta(seconds=longest)))
+        judged = F.col("window_end") >= F.lit(start)
+        if until is not None:
+            facts = facts.where(F.col(ts) < F.lit(until))
+            judged = judged & (F.col("window_end") < F.lit(until))
+        outs.append(fire_sliding(facts, rules, ts).where(judged)
+                    .withColumn("version", F.lit(v.version).cast("bigint")))
+    return reduce(DataFrame.unionByName, outs) if outs else None
 
 
 def _union(outs: list[DataFrame], events: DataFrame, keep: list[str]) -> DataFrame:

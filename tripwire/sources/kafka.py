@@ -8,6 +8,8 @@ that layout, so jobs can be replayed offline from archived records.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
@@ -147,9 +149,19 @@ def to_kafka_records(df: DataFrame, value: Column, topic: str,
                      F.lit(topic).alias("topic"))
 
 
-def write_kafka_files(records: DataFrame, path: str) -> None:
-    """Write Kafka-layout records to files (for replay or hand-off)."""
-    records.write.mode("overwrite").parquet(path)
+def write_kafka_files(records: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Write records (``key, value, topic``) to files in Kafka's layout, once for each batch id.
+
+    Each record gets a place as a topic would give it: the number of the task that
+    wrote it as partition, and offsets that follow the batch id.  A batch that is
+    written again replaces its own files.
+    """
+    place = F.monotonically_increasing_id()
+    (records.select(
+        "key", "value", "topic", F.shiftright(place, 33).cast("int").alias("partition"),
+        (F.lit(batch_id).cast("bigint") * (1 << 33) + place.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+     .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str,
@@ -157,3 +169,22 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str,
     """Publish records to a topic (batch)."""
     (records.write.format("kafka")
      .options(**kafka_writer_options(bootstrap_servers, topic, extra)).save())
+
+
+def is_brokers(to: str) -> bool:
+    """Whether a destination is a list of brokers and not a folder."""
+    return re.fullmatch(r"[^/]+:\d+(,[^/]+:\d+)*", to) is not None
+
+
+def publish(records: DataFrame, to: str, topic: str, batch_id: int = 0,
+            extra: dict[str, str] | None = None) -> None:
+    """Publish records to a live topic, or to files in its layout.
+
+    ``to`` is a list of brokers (``host:port``) or a folder.  Files hold every batch
+    id once.  A topic may get a repeated batch's records twice, as Kafka's sink
+    promises delivery, not uniqueness.
+    """
+    if is_brokers(to):
+        write_kafka(records, to, topic, extra)
+    else:
+        write_kafka_files(records, to, batch_id)

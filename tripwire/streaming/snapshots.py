@@ -55,5 +55,10 @@ class RuleSnapshots:
         write_batch(rows, f"{self.path}/rules", batch_id)
         return book
 
+    def before_batch(self, batch_id: int) -> RuleBook | None:
+        """The rules of the batch before this one, if there was one."""
+        logged = self._logged(batch_id - 1)
+        return None if logged is None else RuleBook.load(self.spark, logged)
+
     def log(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/log")

@@ -199,6 +199,31 @@ def test_boxes_repeated_inside_articles_are_cut(spark):
         *(f"Method\ntext {i}\nyes\n{i}" for i in range(8)), *["Method\ntext copied\nyes\nno"] * 6]
 
 
+def test_a_sentence_that_many_articles_have_is_their_own(spark):
+    body = "<article><p>text {}</p><p>Released under the MIT License.</p><ul><li>free</ul></article>"
+    assert _texts_of_pages(spark, [body.format(i) for i in range(10)]) == [
+        f"text {i}\nReleased under the MIT License.\nfree" for i in range(10)]
+
+
+def test_empty_tables_and_long_texts(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert web_text.extract(pages).collect() == []
+    assert warc.write_archives(spark, pages, folder(spark, "test_none")).collect() == []
+    nothing = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert near_text.near_copies(nothing).collect() == near_text.without_near_copies(nothing).collect() == []
+    assert privacy.find(nothing).collect() == mixing.mix(nothing).collect() == mixing.mixed_documents(nothing).collect() == []
+    rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vectors.near_duplicates(rows, least=0.9).collect() == []
+    long = " ".join(f"w{i}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, long, "a"), (2, long + " end", "b"), (3, "short", None)], nothing.schema)
+    assert [r.group_id for r in near_text.near_copies(docs).orderBy("doc_id").collect()] == [1, 1, 3]
+    mixed = {r.doc_id: r for r in mixing.mix(docs).collect()}
+    assert all(abs(r.taken - r.target) < 1 for r in mixed.values()) and mixed[3].taken == 2
+    assert sum(len(r.text.split()) for r in mixing.mixed_documents(docs).collect()) == sum(r.taken for r in mixed.values())
+    page = [(1, "https://c.example/", f"<article><p>{long}</p></article>")]
+    assert web_text.extract(spark.createDataFrame(page, pages.schema)).first().text == long
+
+
 def test_templates_of_a_section_are_cut_on_hosts_of_any_size(spark):
     bodies = [f"<div>{'<div>Our week of offers</div>' if i < 6 else ''}<p>text {i}</p></div>" for i in range(100)]
     assert _texts_of_pages(spark, bodies) == [f"text {i}" for i in range(100)]

@@ -1,11 +1,10 @@
 """Mixing sources to target weights.
 
 The words of each source, document after document, are cut into blocks of a
-fixed length.  A source sends as many blocks as fill its target.  Which ones is
-a matter of arithmetic: a pseudorandom permutation of the block numbers says at
-which turn a block goes, so nothing is sorted or sampled, and reruns agree.
-Every turn goes to an output shard picked by hash; the counts that a source
-sends to the shards are thereby a multinomial draw with a fixed total.
+fixed length.  A source has as many slots in the mix as fill its target, and every
+slot draws its output shard.  Slots are numbered within their source and point
+through a pseudorandom permutation to its blocks, which are joined by number.  All
+draws are hashes, so reruns agree.
 
 Everything here is made of DataFrame functions.
 """
@@ -25,8 +24,8 @@ SHARE = 1.5
 REPEATS = 2
 BLOCK_WORDS = 256
 OUTPUT_SHARDS = 64
-#: Primes; a block number times one that doesn't divide the number of blocks permutes them.
-PRIMES = (4_999_999, 5_999_993, 6_999_997, 7_999_993)
+#: Numbers that one task counts up.
+ROWS_TOGETHER = 1 << 18
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -58,11 +57,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                     F.least("_cap", F.col("_multiple") * F.col("_weight")).alias("target")))
 
 
-def _turn(block: Column, blocks: Column, seed: int, source: Column) -> Column:
-    """When a full block goes: a permutation of 0 to ``blocks`` - 1."""
-    prime = F.filter(F.array(*[F.lit(p).cast("long") for p in PRIMES]), lambda p: blocks % p != 0)[0]
-    return F.pmod(block * prime + F.pmod(F.xxhash64(source, F.lit(seed)), F.greatest(blocks, F.lit(1))),
-                  F.greatest(blocks, F.lit(1)))
+def _counted_up(sources: DataFrame, count: str, name: str) -> DataFrame:
+    """``sources`` with a row for each number ``name`` from 0 to ``count`` - 1, made by many tasks for a large count."""
+    parts = sources.where(F.col(count) > 0).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"({count} - 1) div {ROWS_TOGETHER}"))))
+    low = F.col("_part") * ROWS_TOGETHER
+    return (parts.repartition("source", "_part")
+            .withColumn(name, F.explode(F.sequence(low, F.least(F.col(count), low + ROWS_TOGETHER) - 1)))
+            .drop("_part"))
+
+
+def _shuffled_blocks(plan: DataFrame, seed: int) -> DataFrame:
+    """``source, turn, block``: a pseudorandom permutation of each source's full blocks, then its short last one."""
+    full = _counted_up(plan.select("source", (F.col("_blocks") - 1).alias("_full")), "_full", "block").drop("_full")
+    full = stored(full.withColumn("_order", F.xxhash64("source", "block", F.lit(seed))), "blocks")
+    turns = prefix.running_total(full, "source", [F.col("_order"), F.col("block")], F.lit(1), "turn")
+    last = plan.where("_blocks > 0").select("source", (F.col("_blocks") - 1).alias("turn"),
+                                            (F.col("_blocks") - 1).alias("block"))
+    return turns.select("source", "turn", "block").unionByName(last)
+
+
+def _slots(plan: DataFrame, output_shards: int, seed: int) -> DataFrame:
+    """``source, shard, slot``: the places that each output shard has for a source, numbered within the source.
+
+    Every place of a source draws its shard, so a source's counts in the shards are
+    multinomial and add up to its target.
+    """
+    drawn = _counted_up(plan.select("source", "_slots"), "_slots", "_draw").select(
+        "source", F.pmod(F.xxhash64("source", "_draw", F.lit(seed + 1)), F.lit(output_shards)).cast("int").alias("shard"))
+    counts = drawn.groupBy("source", "shard").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .withColumn("slot", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1)))
+            .select("source", "shard", "slot"))
 
 
 def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, output_shards: int = OUTPUT_SHARDS,
@@ -70,56 +97,47 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, output_shards: int = OU
     """What the mix takes of each document of ``docs`` (``doc_id, text, source``).
 
     Returns ``doc_id, source, size, source_size, target, taken`` and ``pieces``, an
-    array of ``shard, turn, round, first, words``: ``words`` words from number
-    ``first`` (from 0) of the document go to output shard ``shard`` at the
-    source's turn ``turn``; a source that is used up starts its next round.
+    array of ``round, first, words, shard, slot``: ``words`` words from number
+    ``first`` (from 0) of the document go to place ``slot`` of its source, which is in
+    output shard ``shard``; a source that is used up starts its next round.
     Null and empty texts have size 0 and nothing taken; rows with equal ids are
     documents of their own.  An empty table gives an empty result.
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("text").alias("_text")), "document_sizes")
-    placed = prefix.running_total(sizes, "source", [F.col("doc_id"), F.col("_text")], F.col("size"), "_at")
-    plan = source_targets(sizes, **targets).withColumnRenamed("source", "_source")
-    rows = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    size, length = F.col("source_size"), F.lit(block_words).cast("long")
-    # The last, shorter block ends every round; the full ones before it are permuted.
-    full = F.when(size > 0, F.expr(f"(source_size - 1) div {block_words}")).otherwise(F.lit(0))
-    take = F.floor("target")
-    rows = (rows.withColumn("_full", full)
-            .withColumn("_rounds", F.when(size > 0, F.floor(take / size)).otherwise(F.lit(0)))
-            .withColumn("_rest", take - F.col("_rounds") * size)
-            .withColumn("_end", F.col("_at") + F.col("size")))
-
-    def uses(block: Column) -> Column:
-        """The pieces of a document in one block, one for each round that takes them."""
-        low = F.greatest(block * length, F.col("_at"))
-        high = F.least((block + 1) * length, F.col("_end"))
-        turn = F.when(block < F.col("_full"), _turn(block, F.col("_full"), seed, F.col("source"))) \
-            .otherwise(F.col("_full"))
-        # The last round may end inside a block.
-        left = F.col("_rest") - turn * length
-        last = F.least(high, block * length + left) - low
-
-        def piece(k: Column, words: Column) -> Column:
-            at = k * (F.col("_full") + 1) + turn
-            return F.struct(
-                F.pmod(F.xxhash64(F.col("source"), at, F.lit(seed)), F.lit(output_shards)).cast("int")
-                .alias("shard"), at.cast("long").alias("turn"), k.cast("int").alias("round"),
-                (low - F.col("_at")).cast("long").alias("first"), words.cast("long").alias("words"))
-
-        rounds = [F.when(F.col("_rounds") > k, high - low).when(F.col("_rounds") == k, last)
-                  .otherwise(F.lit(0)) for k in range(int(targets.get("repeats", REPEATS)) + 1)]
-        return F.filter(F.array(*[piece(F.lit(k), n) for k, n in enumerate(rounds)]),
-                        lambda p: p["words"] > 0)
-
-    blocks = F.when(F.col("size") > 0, F.sequence(
-        F.floor(F.col("_at") / length), F.floor((F.col("_end") - 1) / length))).otherwise(
-        F.array().cast("array<bigint>"))
-    pieces = F.flatten(F.transform(blocks, uses))
-    return (rows.withColumn("pieces", pieces)
-            .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"),
-                                             lambda n, p: n + p["words"]))
+    placed = prefix.running_total(sizes, "source", [F.col("doc_id"), F.col("_text")], F.col("size"), "_at") \
+        .withColumn("_source", F.struct("source"))  # never null itself, so documents without a source join too
+    plan = source_targets(sizes, **targets)
+    whole = F.expr("floor(target) div greatest(source_size, 1)")
+    rest = F.expr("floor(target) % greatest(source_size, 1)")
+    plan = stored(plan.withColumn("_blocks", F.ceil(F.col("source_size") / block_words)).withColumn(
+        "_slots", whole * F.col("_blocks") + F.ceil(rest / block_words)), "sources")
+
+    named = F.struct("source").alias("_source")
+    slots = (_slots(plan, output_shards, seed).join(
+        plan.select(named, "_blocks", "source_size", "target"),
+        F.struct("source") == F.col("_source"))
+        .withColumn("round", F.expr("slot div _blocks").cast("int")).withColumn("turn", F.expr("slot % _blocks")))
+    # A slot takes what its place leaves of the target, which matters for the last one only.
+    left = F.floor("target") - F.col("round") * F.col("source_size") - F.col("turn") * block_words
+    slots = slots.select("_source", "turn", "round", "shard", "slot", left.alias("left"))
+    taken = slots.join(_shuffled_blocks(plan, seed).select(named, "turn", "block"), ["_source", "turn"])
+
+    last = F.expr(f"(_at + size - 1) div {block_words}")
+    parts = (placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.expr(f"_at div {block_words}"), last)))
+             .withColumn("_low", F.greatest(F.col("block") * block_words, F.col("_at")))
+             .withColumn("_high", F.least((F.col("block") + 1) * block_words, F.col("_at") + F.col("size"))))
+    words = F.least("_high", F.col("block") * block_words + F.col("left")) - F.col("_low")
+    pieces = (parts.join(taken, ["_source", "block"]).withColumn("words", words).where("words > 0")
+              .groupBy("_source", "_at", F.col("size").alias("_size"))
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "round", (F.col("_low") - F.col("_at")).alias("first"), "words", "shard", "slot"))).alias("pieces")))
+    none = F.array().cast(pieces.schema["pieces"].dataType)
+    return (placed.withColumn("_size", F.col("size")).join(pieces, ["_source", "_at", "_size"], "left")
+            .join(plan.select(named, "source_size", "target"), "_source")
+            .withColumn("pieces", F.coalesce("pieces", none))
+            .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"]))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "pieces", "_text"))
 
 
@@ -130,19 +148,25 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     between those words' first and last piece left as it was, and ``n_chars`` to fit.
     """
     taken = mix(docs, **options).where(F.size("pieces") > 0).select(
-        F.col("doc_id").alias("_doc"), "_text", F.col("size").alias("_size"),
-        F.col("pieces").alias("_pieces")).distinct()
-    rounds = (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc"))
-                        & (F.xxhash64("text") == F.col("_text")))
-              .withColumn("_round", F.explode(F.array_distinct(F.transform(
-                  "_pieces", lambda p: p["round"]))))
-              .withColumn("_own", F.expr("filter(_pieces, p -> p.round = _round)")))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.array_join(F.transform("_own", lambda p: F.array_join(
-        F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")), "")), "")
-    whole = F.aggregate("_own", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("_size")
-    text = F.when(whole, F.col("text")).otherwise(F.ltrim(cut))
-    out = rounds.withColumn("text", text)
+        F.struct("doc_id", "_text").alias("_key"), F.col("size").alias("_size"), F.col("pieces").alias("_pieces")).distinct()
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("_text")).alias("_key"),
+                       F.struct(*docs.columns).alias("_row"))
+
+    def cut(words: Column) -> Column:
+        """The text of each round; words are split once for a document."""
+        return F.transform(F.array_distinct(F.transform("_pieces", lambda p: p["round"])), lambda k: F.ltrim(F.array_join(
+            F.transform(F.filter("_pieces", lambda p: p["round"] == k), lambda p: F.array_join(
+                F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")), "")), "")))
+
+    # Rounds that take the whole text need no cutting.
+    text = F.col("_row.text")
+    whole = F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == \
+        F.col("_size") * (F.array_max(F.transform("_pieces", lambda p: p["round"])) + 1)
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    rounds = F.when(whole, F.array_repeat(text, (F.array_max(F.transform("_pieces", lambda p: p["round"])) + 1).cast("int"))) \
+        .otherwise(F.get(F.transform(F.array(words), cut), 0))
+    out = rows.join(taken, "_key").select("_row", F.explode(rounds).alias("_new"))
+    new = {"text": F.col("_new")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("_new").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])

@@ -21,13 +21,12 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
-from tripwire.llm.storage import stored
+from tripwire.llm.storage import result_of, stored
 
 WORDS = 5
 SIMILAR = 0.8
@@ -37,7 +36,10 @@ SKETCHES = 20
 SHINGLES = 3
 #: Neighbouring sketches that texts must share to meet, round by round.
 RUNS = (1, 2, 3, 4, 6, 9, 14, SKETCHES)
-KEPT_WORDS = 500_000
+#: Words whose hashes a worker keeps.
+KEPT_WORDS = 200_000
+#: Parts into which the texts that met one pivot are dealt.
+PARTS = 16
 _WORD = re.compile(r"\w+")
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
@@ -162,24 +164,26 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``pairs`` (``a, b``) with ``similar``: whether their texts are."""
-    @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, pivots = Shingles(), {}
-        for left, right in batches:
-            out = []
-            for a, b in zip(left, right, strict=True):
-                if b not in pivots:
-                    if len(pivots) > 50:
-                        pivots.clear()
-                    pivots[b] = of(b)
-                out.append(similarity(of(a), pivots[b], least) >= least)
-            yield pd.Series(out, dtype="bool")
-
-    own = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_a"))
-    pivot = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b"))
-    # Texts are never broadcast, so the plan is the same for few and for many.
-    return (pairs.join(own.hint("merge"), "a").join(pivot.hint("merge"), "b")
-            .select("a", "b", similar("_a", "_b").alias("similar")))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                out = []
+                for b, left, right in zip(*(part.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+                    if b not in pivots:
+                        if len(pivots) > 50:
+                            pivots.clear()
+                        pivots[b] = of(right)
+                    out.append(similarity(of(left), pivots[b], least) >= least)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(out, pa.bool_())],
+                                                 ["a", "b", "similar"])
+
+    # Only texts of these pairs travel.  They are never broadcast, so the plan is the same for few and for many.
+    own, pivot = (texts.join(pairs.select(F.col(side).alias("doc_id")).distinct(), "doc_id", "left_semi")
+                  .select(F.col("doc_id").alias(side), F.col("text").alias(f"_{side}")) for side in ("a", "b"))
+    return (pairs.join(own.hint("merge"), "a").join(pivot.hint("merge"), "b").select("a", "b", "_a", "_b")
+            .mapInArrow(compare, "a long, b long, similar boolean"))
 
 
 def _shingled(texts: DataFrame) -> DataFrame:
@@ -242,8 +246,13 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     links of links are one group.  Returns ``doc_id``, ``group_id`` (the smallest
     id of the group) and ``kept`` (the document has that id).  Null and empty
     texts are copies of each other.  Rows with a null id are kept and have no
-    group; rows that repeat an id and its text are one document.
+    group; rows that repeat an id and its text are one document.  An empty table
+    gives an empty result, and texts of any length are compared whole.
     """
+    return result_of(lambda: _near_copies(docs, least), "near_copies")
+
+
+def _near_copies(docs: DataFrame, least: float) -> DataFrame:
     rows = stored(_sketched(docs.where(F.col("doc_id").isNotNull())), "sketches")
     classes = stored(rows.groupBy("copy").agg(F.min("doc_id").alias("first"),
                                               F.first("keys").alias("keys")), "text_classes")
@@ -273,7 +282,11 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         now = stored(_verified(pairs, texts, least), "compared_pairs")
         if mixed is None:  # the texts of buckets that aren't one group of copies
             unlike = now.where("not similar").select(F.col("b").alias("pivot")).distinct()
-            mixed = met.join(unlike, "pivot", "left_semi").select("first").union(unlike).distinct().toDF("doc_id")
+            # A pivot may have met a great many texts, so these are dealt into parts.
+            parts = unlike.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+            mixed = (met.withColumn("part", F.pmod(F.xxhash64("first"), F.lit(PARTS)).cast("int"))
+                     .join(parts, ["pivot", "part"], "left_semi").select("first").union(unlike)
+                     .distinct().toDF("doc_id"))
         compared = now if compared is None else compared.union(now)
     groups = None
     if compared is not None:
@@ -294,11 +307,10 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """``docs`` with one document of each group of near-copies, the one with the smallest id."""
-    found = stored(near_copies(docs, least), "near_copies")
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
-    again = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    # Rows that repeat an id are rare; only they are compared whole.
-    return (kept.join(again, "doc_id", "left_anti")
-            .unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .select(*docs.columns))
+    found = near_copies(docs, least).where("doc_id is not null")
+    kept = found.groupBy("doc_id").agg(F.every("kept").alias("kept")).where("kept").select("doc_id")
+    # Texts are dealt by id once; rows that repeat an id are then side by side.
+    known = (docs.join(kept.hint("merge"), "doc_id", "left_semi")
+             .withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+             .where("_nth = 1"))
+    return known.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))

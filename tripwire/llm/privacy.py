@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
-from tripwire.llm.storage import stored
+from tripwire.llm.storage import result_of, stored
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _DOMAIN = "[A-Za-z0-9-]"
@@ -125,7 +125,7 @@ def find(docs: DataFrame, **limits) -> DataFrame:
     exclusive.  Null texts count as empty and have no spans.  Rows that repeat an
     id are looked at one by one, but share their disclosing words.
     """
-    words = stored(disclosing_words(docs, **limits), "disclosing_words").select(
+    words = result_of(lambda: disclosing_words(docs, **limits), "disclosing_words").select(
         F.col("doc_id").alias("_doc"), F.col("words").alias("_words"))
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_words", "|"), F.lit(r")(?!\p{L})"))
     none = F.array().cast(f"array<{_SPAN}>")

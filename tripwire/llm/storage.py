@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwire import scratch
 from tripwire.session import work_dir
 
 
@@ -23,8 +26,29 @@ def folder(spark: SparkSession, job: str) -> str:
     return work_dir(spark, job)
 
 
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet and read again: later steps don't compute it anew."""
-    path = f"{folder(df.sparkSession, job)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    path = scratch.made(folder(df.sparkSession, job))
+    steps = _steps.get()
+    if steps is not None:
+        steps.append(path)
+    df.write.parquet(f"{path}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+
+
+def result_of(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The stored result of ``make``; whatever it stored on the way is removed again."""
+    outer, steps = _steps.get(), []
+    _steps.set(steps)
+    try:
+        made = make()
+        _steps.set(outer)
+        return stored(made, job)
+    finally:
+        _steps.set(outer)
+        spark = SparkSession.getActiveSession()
+        for path in steps:
+            scratch.remove(spark, path)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.storage import stored
+from tripwire.llm.storage import result_of, stored
 
 #: An element is part of the template if it is on so many different pages of a host, however large that is.
 TEMPLATE_PAGES = 5
@@ -46,6 +46,8 @@ FRAME_WORDS = frozenset("alert contentinfo footer header masthead".split())
 MAIN = frozenset(("article", "main"))
 #: Different articles can have the same heading, cell or item, so these recur only as links or with their box.
 PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption legend summary".split())
+#: Inside an article, these may also say the same on many pages: a license line, a quotation, an example.
+SENTENCES = frozenset("p pre blockquote figure address details table ul ol dl".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTROLS = frozenset("a button select label option".split())
 
@@ -166,9 +168,10 @@ class Page:
     def subtrees(self) -> dict[int, int]:
         """Hashes of the elements that may belong to a template, with all they hold.
 
-        Those are blocks that neither are nor hold an article.
+        Those are blocks that neither are nor hold an article, and in an article
+        only boxes, not its paragraphs.
         """
-        linked = self.linked()
+        linked, inside = self.linked(), self.inside()
         holds = set()
         for element, tag in enumerate(self.tags):
             while tag in MAIN and element >= 0 and element not in holds:
@@ -176,7 +179,8 @@ class Page:
                 element = self.parents[element]
         return {e: xxhash.xxh3_64_intdigest(" ".join(self.source[self.starts[e]:self.ends[e]].split())) >> 1
                 for e, tag in enumerate(self.tags)
-                if e and tag in BLOCKS and tag != "body" and e not in holds and (tag not in PARTS or linked[e])}
+                if e and tag in BLOCKS and tag != "body" and e not in holds
+                and (linked[e] or tag not in PARTS and not (inside[e] and tag in SENTENCES))}
 
     def main_text(self, template: frozenset[int]) -> str:
         """The text without the ``template``, a line for each block."""
@@ -233,7 +237,7 @@ def extract(pages: DataFrame, **limits) -> DataFrame:
     named = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)),
         F.lit("")).alias("host")).withColumn("page", F.xxhash64("host", "html"))
-    found = stored(templates(named, **limits), "templates")
+    found = result_of(lambda: templates(named, **limits), "templates")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:

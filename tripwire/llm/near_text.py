@@ -34,8 +34,9 @@ SIMILAR = 0.8
 #: sketch with a probability of about 0.8 ** 3, and none of them with one of under one in a million.
 SKETCHES = 20
 SHINGLES = 3
-#: Neighbouring sketches that texts must share to meet, round by round.
-RUNS = (1, 2, 3, 4, 6, 9, 14, SKETCHES)
+#: Neighbouring sketches that texts must share to meet, round by round.  Later rounds only find
+#: large groups of copies early, so that fewer pairs are left to meet by their rarest shingles.
+RUNS = (1, 3, 9)
 #: Words whose hashes a worker keeps.
 KEPT_WORDS = 200_000
 #: Parts into which the texts that met one pivot are dealt.
@@ -293,7 +294,8 @@ def _near_copies(docs: DataFrame, least: float) -> DataFrame:
         groups = stored(components(compared.where("similar")), "groups")
         pairs = _pairs_by_rare_shingles(texts.join(mixed, "doc_id", "left_semi"), groups, least)
         now = stored(_verified(pairs.join(compared, ["a", "b"], "left_anti"), texts, least), "compared_pairs")
-        groups = components(compared.union(now).where("similar"))
+        links = now.where("similar").select("a", "b")
+        groups = components(groups.toDF("a", "b").union(links))
     named = classes.select("copy", "first")
     if groups is not None:
         named = named.join(groups, named["first"] == groups["node"], "left").select(

@@ -255,6 +255,20 @@ def test_personal_data_and_words_that_give_it_away(spark):
     assert clean[1] is None and clean[60] == texts[60]
 
 
+def test_many_and_overlapping_spans_are_replaced_whole(spark):
+    # Made-up addresses and numbers; "+4222..." is both a card and a phone number.
+    many = " ".join(f"é{i} n{i}@x{i}.org" for i in range(300))
+    rows = spark.createDataFrame(
+        [(1, many), (2, "call +4222 2222 22222, then 10.0.0.1"), (3, "a@b.co"), (4, "none"), (5, None)],
+        "doc_id long, text string")
+    found = {r.doc_id: r for r in privacy.find(rows).collect()}
+    assert [s.value for s in found[1].entities] == [f"n{i}@x{i}.org" for i in range(300)]
+    assert all(many[s.start:s.end] == s.value for s in found[1].entities)
+    clean = {r.doc_id: r.text for r in privacy.sanitise(rows).collect()}
+    assert clean == {1: " ".join(f"é{i} [EMAIL]" for i in range(300)), 2: "call [PHONE], then [IP]",
+                     3: "[EMAIL]", 4: "none", 5: None}
+
+
 def test_rare_names_far_from_an_address_give_it_away(spark):
     # Made-up letters: two with one sender each, two copies of another, and many without an address.
     rng = np.random.default_rng(5)

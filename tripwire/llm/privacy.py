@@ -11,6 +11,8 @@ word that only one text has tells nothing, and copies of a text are one text.  E
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,31 @@ PRIOR = 0.5
 SKETCHES, SHINGLES = 24, 3
 _WORD = r"\p{L}{3,}"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
+#: Array elements that are gathered at a time.
+RUN = 64
+
+
+def _running(items: Column, step: Callable[[Column, Column], Column],
+             make: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``make(at, item)`` of every item, with ``at`` carried from item to item by ``step``, from 0.
+
+    An array is copied when it grows, so ``RUN`` results at a time are gathered apart.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def gathered(items: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / RUN).cast("int")),
+                           lambda i: F.slice(items, i * RUN + 1, F.lit(RUN)))
+        return F.aggregate(
+            runs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("made")),
+            lambda a, run: F.aggregate(
+                run, F.struct(a["at"].alias("at"), none.alias("made")),
+                lambda b, item: F.struct(step(b["at"], item).alias("at"),
+                                         F.concat(b["made"], F.array(make(b["at"], item))).alias("made")),
+                lambda b: F.struct(b["at"].alias("at"), F.concat(a["made"], F.array(b["made"])).alias("made"))),
+            lambda a: F.flatten(a["made"]))
+
+    return F.transform(F.array(items), gathered)[0]  # as a lambda's argument, items are made once
 
 
 def _found(text: str, pattern: Column, kind: str) -> Column:
@@ -49,14 +76,10 @@ def _found(text: str, pattern: Column, kind: str) -> Column:
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.greatest(F.size(matches), F.lit(0))),
                        matches, lambda gap, value: F.struct(
                            F.length(gap).alias("gap"), F.length(value).alias("long"), value.alias("value")))
-    return F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
-        lambda a, m: F.struct(
-            (a["at"] + m["gap"] + m["long"]).alias("at"),
-            F.concat(a["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), (a["at"] + m["gap"]).alias("start"),
-                (a["at"] + m["gap"] + m["long"]).alias("end"), m["value"].alias("value")))).alias("spans")),
-        lambda a: a["spans"])
+    return _running(
+        steps, lambda at, m: at + m["gap"] + m["long"],
+        lambda at, m: F.struct(F.lit(kind).alias("kind"), (at + m["gap"]).alias("start"),
+                               (at + m["gap"] + m["long"]).alias("end"), m["value"].alias("value")), _SPAN)
 
 
 def with_entities(docs: DataFrame) -> DataFrame:
@@ -146,18 +169,18 @@ def sanitise(docs: DataFrame, **limits) -> DataFrame:
     Overlapping spans become one, named after the first.
     """
     packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
-    found = find(packed, **limits).withColumn("_spans", F.expr("""aggregate(
-        array_sort(transform(concat(entities, terms), s -> struct(s.start, s.end, s.kind))),
-        cast(array() as array<struct<start:int,end:int,kind:string>>),
-        (done, s) -> if(size(done) > 0 and s.start < done[greatest(size(done) - 1, 0)].end,
-            concat(slice(done, 1, size(done) - 1), array(struct(
-                done[size(done) - 1].start as start,
-                greatest(done[size(done) - 1].end, s.end) as end, done[size(done) - 1].kind as kind))),
-            concat(done, array(s))))"""))
-    text = F.expr("""concat(array_join(transform(_spans, (s, i) -> concat(
-        substring(text, if(i = 0, 0, _spans[greatest(i - 1, 0)].end) + 1,
-                  s.start - if(i = 0, 0, _spans[greatest(i - 1, 0)].end)),
-        '[', upper(s.kind), ']')), ''), substring(text, _spans[size(_spans) - 1].end + 1))""")
+    spans = F.array_sort(F.transform(F.concat("entities", "terms"), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    # Only spans that start beyond all earlier ones are named; ``clear`` is where those end.
+    found = (find(packed, **limits).withColumn("_spans", spans)
+             .withColumn("_spans", _running(
+                 F.col("_spans"), lambda at, s: F.greatest(at, s["end"]),
+                 lambda at, s: F.struct(at.alias("clear"), s["start"].alias("start"), s["end"].alias("end"),
+                                        s["kind"].alias("kind")),
+                 "struct<clear:int,start:int,end:int,kind:string>")))
+    text = F.expr("""concat(array_join(transform(filter(_spans, s -> s.start >= s.clear), s -> concat(
+        substring(text, s.clear + 1, s.start - s.clear), '[', upper(s.kind), ']')), ''),
+        substring(text, array_max(transform(_spans, s -> s.end)) + 1))""")
     changed = F.size("_spans") > 0
     out = found.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
     new = {"text": F.col("text")}

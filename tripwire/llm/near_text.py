@@ -34,9 +34,9 @@ SIMILAR = 0.8
 #: sketch with a probability of about 0.8 ** 3, and none of them with one of under one in a million.
 SKETCHES = 20
 SHINGLES = 3
-#: Neighbouring sketches that texts must share to meet, round by round.  Later rounds only find
-#: large groups of copies early, so that fewer pairs are left to meet by their rarest shingles.
-RUNS = (1, 3, 9)
+#: Neighbouring sketches that texts must share to meet, round by round.  Later rounds find large
+#: groups of copies early, so that fewer pairs are left to meet by their rarest shingles.
+RUNS = (1, 2, 3, 4, 6, 9, 14, SKETCHES)
 #: Words whose hashes a worker keeps.
 KEPT_WORDS = 200_000
 #: Parts into which the texts that met one pivot are dealt.

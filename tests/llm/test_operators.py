@@ -127,6 +127,35 @@ def test_near_copies_in_a_large_family_of_texts(spark):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_copies_around_a_common_passage_against_all_pairs(spark):
+    # Made-up texts: all hold one passage, with own words of different number before and after it.
+    rng = np.random.default_rng(8)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for n in range(70):
+        before, after = rng.integers(0, 14, 2)
+        texts.append([f"b{n}_{i}" for i in range(before)] + passage + [f"a{n}_{i}" for i in range(after)])
+
+    def alike(a, b):
+        a, b = ([tuple(t[i:i + 5]) for i in range(len(t) - 4)] for t in (a, b))
+        best = [0] * (len(b) + 1)
+        for x in a:
+            last = best[:]
+            for j, y in enumerate(b, 1):
+                best[j] = last[j - 1] + 1 if x == y else max(last[j], best[j - 1])
+        return best[-1] / (len(a) + len(b) - best[-1]) >= 0.8
+
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if group[i] != group[j] and alike(a, texts[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts) - 10
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_text.near_copies(rows).collect()} == dict(enumerate(group))
+
+
 def test_components(spark):
     links = [(5, 4), (4, 3), (3, 2), (2, 1), (9, 8), (8, 9), (7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -9,12 +9,14 @@ under a longer key, so most links cost a bucket's rows and not its pairs.
 
 Texts that share a form can be alike without matching the same pivot.  So all
 texts of a bucket that isn't one group of copies meet again by their rarest
-shingles: two texts can't be similar without sharing one of these, and only
-texts not yet linked are compared.
+shingles: two texts can't be similar without sharing one of these.  They are
+compared with a few texts of the largest group first, then with all texts of
+other groups.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from bisect import bisect_left
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
@@ -41,6 +43,8 @@ RUNS = (1, 2, 3, 4, 6, 9, 14, SKETCHES)
 KEPT_WORDS = 200_000
 #: Parts into which the texts that met one pivot are dealt.
 PARTS = 16
+#: Texts of the largest group that has a rare shingle with which others are compared first.
+PIVOTS = 4
 _WORD = re.compile(r"\w+")
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
@@ -203,11 +207,12 @@ def _shingled(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(shingles, "doc_id long, n long, shingle long")
 
 
-def _pairs_by_rare_shingles(texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Pairs (``a, b``) of different ``groups`` (``node, component``) among which are all similar ones.
+def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """``doc_id, n, rest, shingle``: the rarest shingles of each text, of which similar texts share one.
 
     Shingles are ranked from rare to common.  If the first one that two texts
-    share has ``i`` others before it in a text of ``n``, they share at most ``n - i``.
+    share has ``i`` others before it in a text of ``n``, they share at most
+    ``rest = n - i``.
     """
     shingles = stored(_shingled(texts), "shingles")
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -216,26 +221,60 @@ def _pairs_by_rare_shingles(texts: DataFrame, groups: DataFrame, least: float) -
     alone = F.col("n") - F.size("shared")  # shingles that no other text has come first
     first = F.greatest(F.lit(0), F.floor(F.col("n") * (1 - least) + 1e-6) + 1 - alone).cast("int")
     rare = (ranked.select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", 1, first)))
-            .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("rest"), "col.shingle")
-            .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+            .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("rest"), "col.shingle"))
+    return stored(rare, "rare_shingles")
+
+
+def _shared_by_groups(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``rare`` whose shingle several ``groups`` (``node, component``) have.
+
+    Adds ``component`` and ``in_largest``: whether that is the largest group with the shingle.
+    """
+    rare = (rare.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-    rare = stored(rare, "rare_shingles")
-    # The largest group that has a shingle isn't joined to itself.
     largest = (rare.groupBy("shingle", "component").count().groupBy("shingle")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    rare = stored(rare.join(largest.hint("merge"), "shingle")
+    return stored(rare.join(largest.hint("merge"), "shingle")
                   .withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"), "rare_shared")
-    both = 2 * least / (1 + least)
-    short = (rare.where(F.col("rest") + 1e-6 >= F.col("n") * both)
+
+
+def _can_be_similar(s: str, t: str, least: float) -> Column:
+    """Whether two rows of one shingle leave enough others to share."""
+    return F.least(f"{s}.rest", f"{t}.rest") + 1e-6 >= (F.col(f"{s}.n") + F.col(f"{t}.n")) * (least / (1 + least))
+
+
+def _pairs_with_largest(shared: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a, b``) of texts with a few of the largest group that has their shingle.
+
+    A group that many texts belong to is so completed by a number of pairs in
+    proportion to the texts.
+    """
+    rows = shared.withColumn("length", F.floor(F.log("n") / -math.log(least)))  # similar texts differ by one at most
+    few = (rows.where("in_largest")
+           .groupBy("shingle", "length", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("nth"))
+           .agg(F.max_by(F.struct("doc_id", "n", "rest"), F.struct(F.col("rest") / F.col("n"), "doc_id")).alias("p"))
+           .select("shingle", F.explode(F.array(*(F.col("length") + k for k in (-1, 0, 1)))).alias("length"), "p.*")).alias("p")
+    others = rows.where("not in_largest").alias("s")
+    return (others.join(few.hint("merge"), (F.col("s.shingle") == F.col("p.shingle"))
+                        & (F.col("s.length") == F.col("p.length")) & _can_be_similar("s", "p", least))
+            .select(F.greatest("s.doc_id", "p.doc_id").alias("a"), F.least("s.doc_id", "p.doc_id").alias("b"))
+            .distinct())
+
+
+def _pairs_between_groups(shared: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a, b``) of texts of different groups among which are all similar ones.
+
+    The largest group that has a shingle isn't joined to itself.
+    """
+    short = (shared.where(F.col("rest") + 1e-6 >= F.col("n") * (2 * least / (1 + least)))
              .withColumn("side", F.explode(F.when(F.col("in_largest"), F.array(F.lit(0)))
                                            .otherwise(F.array(F.lit(0), F.lit(1)))))).alias("s")
-    long = rare.withColumn("side", F.col("in_largest").cast("int")).alias("l")
-    needed = (F.col("s.n") + F.col("l.n")) * (both / 2)
+    long = shared.withColumn("side", F.col("in_largest").cast("int")).alias("l")
     return (short.join(long.hint("merge"), (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.side") == F.col("l.side"))
                        & (F.col("s.component") != F.col("l.component"))
                        & (F.struct("s.n", "s.doc_id") < F.struct("l.n", "l.doc_id"))
-                       & (F.least("s.rest", "l.rest") + 1e-6 >= needed))
+                       & _can_be_similar("s", "l", least))
             .select(F.greatest("s.doc_id", "l.doc_id").alias("a"), F.least("s.doc_id", "l.doc_id").alias("b"))
             .distinct())
 
@@ -292,10 +331,12 @@ def _near_copies(docs: DataFrame, least: float) -> DataFrame:
     groups = None
     if compared is not None:
         groups = stored(components(compared.where("similar")), "groups")
-        pairs = _pairs_by_rare_shingles(texts.join(mixed, "doc_id", "left_semi"), groups, least)
-        now = stored(_verified(pairs.join(compared, ["a", "b"], "left_anti"), texts, least), "compared_pairs")
-        links = now.where("similar").select("a", "b")
-        groups = components(groups.toDF("a", "b").union(links))
+        rare = _rare_shingles(texts.join(mixed, "doc_id", "left_semi"), least)
+        for pairs_of in (_pairs_with_largest, _pairs_between_groups):
+            pairs = pairs_of(_shared_by_groups(rare, groups), least).join(compared, ["a", "b"], "left_anti")
+            now = stored(_verified(pairs, texts, least), "compared_pairs")
+            compared = compared.union(now)
+            groups = stored(components(groups.toDF("a", "b").union(now.where("similar").select("a", "b"))), "groups")
     named = classes.select("copy", "first")
     if groups is not None:
         named = named.join(groups, named["first"] == groups["node"], "left").select(

@@ -97,8 +97,10 @@ def sketches(h: np.ndarray) -> np.ndarray:
     rows = []
     for seeds in np.array_split(_SEEDS, 1 if len(h) < 50_000 else SKETCHES):
         values = _mixed(h[None, :] ^ seeds)
-        chosen = np.argpartition(values, few - 1, axis=1)[:, :few] if few < len(h) else \
-            np.tile(np.arange(few), (len(seeds), 1))
+        chosen = np.empty((len(seeds), few), dtype=np.int64)
+        for k in range(few):  # the next smallest; for so few this is faster than to partition
+            chosen[:, k] = values.argmin(axis=1) if few < len(h) else k
+            values[np.arange(len(seeds)), chosen[:, k]] = np.iinfo(np.uint64).max
         rows.append(h[np.sort(chosen, axis=1)])
     key = _SEEDS[:, 0].copy()
     for k in range(few):

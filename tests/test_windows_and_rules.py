@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows
+from tripwire.plans import logins as plans
 from tripwire.rules.book import RuleBook
 from tripwire.rules.fire import fire_active, fire_in_force
 from tripwire.plans.messages import error_switch
@@ -177,3 +178,11 @@ def test_trailing_aggregates_equal_looking_at_every_window(spark, aggregate, key
         want[seq] = AGGREGATES[aggregate](window)
     got = {r.seq: r.x for r in windows.trailing_aggregate(df, "ts", ["seq"], keys, 60, aggregate, "x").collect()}
     assert got == pytest.approx(want)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_multi_ip_alerts_shuffle_logins_once_and_not_per_window(spark, sf001):
+    assert shuffles(plans.multi_ip_alert_batch(spark, sf001)) == 1

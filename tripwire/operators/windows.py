@@ -33,28 +33,67 @@ def _pane_seconds(size_s: int, slide_s: int | None) -> int:
     return gcd(size_s, slide_s or size_s)
 
 
+#: Sets of sliding windows are worked out in chunks of time about so many windows long.
+CHUNK_WINDOWS = 8
+
+
+def chunk_seconds(size_s: int, slide_s: int) -> int:
+    """Length of a chunk; the windows that start in it are worked out together."""
+    return -(-CHUNK_WINDOWS * size_s // slide_s) * slide_s
+
+
+def _in_chunks(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int) -> DataFrame:
+    """Rows with the second ``_pane`` their pane starts, and the ``_chunk`` of the windows they lie in.
+
+    A row near the start of a chunk also lies in windows of the one before, so it
+    goes into both.  All rows of a key and chunk are in one partition.
+    """
+    pane, length = _pane_seconds(size_s, slide_s), chunk_seconds(size_s, slide_s)
+    placed = df.where(F.col(ts).isNotNull()).withColumn(
+        "_pane", F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / pane) * pane)
+    chunks = F.sequence(F.floor((F.col("_pane") - (size_s - pane)) / length), F.floor(F.col("_pane") / length))
+    return placed.withColumn("_chunk", F.explode(chunks)).repartition(*keys, "_chunk")
+
+
+def _chunk_windows(df: DataFrame, keys: list[str], row: Column, size_s: int, slide_s: int,
+                   result: Callable[[Column], Column]) -> DataFrame:
+    """``keys``, ``_chunk``, ``window_start``, ``window_end`` and ``_found``: ``result`` of the distinct
+    ``row`` structs in each window that holds any.  Takes what ``_in_chunks`` gives."""
+    length = chunk_seconds(size_s, slide_s)
+    seen = df.groupBy(*keys, "_chunk").agg(
+        F.collect_set(F.struct("_pane", row.alias("row"))).alias("_seen"),
+        F.min("_pane").alias("_low"), F.max("_pane").alias("_high"))
+    low = F.greatest(F.col("_chunk") * length, (F.floor((F.col("_low") - size_s) / slide_s) + 1) * slide_s)
+    high = F.least((F.col("_chunk") + 1) * length - slide_s, F.floor(F.col("_high") / slide_s) * slide_s)
+
+    def window(start: Column) -> Column:
+        inside = F.filter("_seen", lambda x: (x["_pane"] >= start) & (x["_pane"] < start + size_s))
+        return F.struct(start.alias("start"), result(F.transform(inside, lambda x: x["row"])).alias("found"))
+
+    starts = F.when(low <= high, F.sequence(low, high, F.lit(slide_s).cast("bigint")))
+    return (seen.select(*keys, "_chunk", F.explode(F.transform(starts, window)).alias("_w"))
+            .where(F.size("_w.found") > 0)
+            .select(*keys, "_chunk", F.timestamp_seconds("_w.start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_w.start") + size_s).alias("window_end"),
+                    F.col("_w.found").alias("_found")))
+
+
 def sliding_distinct_set(df: DataFrame, ts: str, keys: list[str], value: str,
                          size_s: int, slide_s: int, count_name: str = "n_ips",
-                         set_name: str = "ips") -> DataFrame:
+                         set_name: str = "ips", chunk: str | None = None) -> DataFrame:
     """Distinct values per key and window, sorted by code point.
 
     Null values are ignored; groups without a value give no row.  Rows are
-    first reduced to distinct (pane, key, value), panes being the
-    ``gcd(size, slide)``-wide slices every window is made of; only those are
-    copied into their ``size / slide`` windows.  Each step is a hash
-    aggregate that combines map-side, and the window is part of every key,
-    so a hot key is spread over its panes and windows.
+    shuffled once, by key and chunk of time, and never copied into their
+    windows: each window picks its values from those of its chunk.  A hot key
+    is spread over its chunks.  ``chunk`` names a further column with the number
+    of the ``chunk_seconds`` that a window starts in, by which rows stay together.
     """
-    pane = _pane_seconds(size_s, slide_s)
-    panes = (df.where(F.col(value).isNotNull())
-             .select(F.window(ts, f"{pane} seconds").start.alias("_pane"), *keys, value)
-             .distinct())
-    per_window = panes.select(_window("_pane", size_s, slide_s).alias("w"), *keys, value) \
-        .distinct()
-    grouped = per_window.groupBy("w", *keys).agg(F.count(F.lit(1)).alias("_n"),
-                                                 F.collect_list(value).alias("_set"))
-    return _unpack(grouped, keys + [F.col("_n").cast("bigint").alias(count_name),
-                                    F.array_sort("_set").alias(set_name)])
+    rows = df.where(F.col(value).isNotNull()).select(ts, *keys, value)
+    found = _chunk_windows(_in_chunks(rows, ts, keys, size_s, slide_s), keys, F.col(value), size_s, slide_s,
+                           lambda values: F.array_sort(F.array_distinct(values)))
+    return found.select("window_start", "window_end", *keys, F.size("_found").cast("bigint").alias(count_name),
+                        F.col("_found").alias(set_name), *([F.col("_chunk").alias(chunk)] if chunk else []))
 
 
 def sliding_count(df: DataFrame, ts: str, keys: list[str], size_s: int,

@@ -14,16 +14,17 @@ from tripwire.sources.tables import read_table
 
 
 def multi_ip_alert_batch(spark: SparkSession, base_dir: str, size_s: int = 600,
-                         slide_s: int = 60, threshold: int = 2) -> DataFrame:
+                         slide_s: int = 60, threshold: int = 2, chunk: str | None = None) -> DataFrame:
     """Accounts that used ``threshold`` or more distinct IPs within a sliding
     window (default 10 minutes, sliding every minute).
 
     IPs form a set, so replayed and re-sent copies need no deduplication and
-    the job runs as one shuffle keyed by (window, account).
+    the job runs as one shuffle keyed by account and chunk of time, whose number
+    is returned as ``chunk`` if that is given.
     """
     records = read_table(spark, base_dir, "login_feed").select("value", "timestamp")
     sets = windows.sliding_distinct_set(login_ips(records), "timestamp", ["account"], "ip",
-                                        size_s, slide_s)
+                                        size_s, slide_s, chunk=chunk)
     return windows.at_least(sets, "n_ips", threshold)
 
 

@@ -186,3 +186,7 @@ def shuffles(df):
 
 def test_multi_ip_alerts_shuffle_logins_once_and_not_per_window(spark, sf001):
     assert shuffles(plans.multi_ip_alert_batch(spark, sf001)) == 1
+
+
+def test_alert_records_shuffle_logins_once(spark, sf001):
+    assert shuffles(plans.alert_records(spark, sf001)) == 1

@@ -190,3 +190,25 @@ def test_multi_ip_alerts_shuffle_logins_once_and_not_per_window(spark, sf001):
 
 def test_alert_records_shuffle_logins_once(spark, sf001):
     assert shuffles(plans.alert_records(spark, sf001)) == 1
+
+
+def test_distinct_ips_are_not_gathered_before_the_shuffle(spark, sf001):
+    """Reading tasks hold no table of what they saw, so their memory doesn't grow with the feed."""
+    plan = plans.sliding_distinct_ips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_sets_of_windows_that_reach_over_chunks(spark):
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(seconds=s), None if s % 3 else "a", str(s)) for s in range(0, 500, 7)]
+    df = spark.createDataFrame(rows, "ts timestamp, account string, ip string")
+    got = {(r.account, int(r.s)): r.ips for r in windows.sliding_distinct_set(df, "ts", ["account"], "ip", 30, 20)
+           .select("account", F.unix_seconds("window_start").alias("s"), "ips").collect()}
+    first = int(start.timestamp())
+    want = {}
+    for at, account, ip in rows:
+        second = int(at.timestamp())
+        for s in range(first - 40, first + 520):
+            if s % 20 == 0 and s <= second < s + 30:
+                want.setdefault((account, s), []).append(ip)
+    assert got == {k: sorted(v) for k, v in want.items()}

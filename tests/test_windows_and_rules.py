@@ -212,3 +212,8 @@ def test_sets_of_windows_that_reach_over_chunks(spark):
             if s % 20 == 0 and s <= second < s + 30:
                 want.setdefault((account, s), []).append(ip)
     assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_first_values_are_shuffled_once_after_the_messages(spark, sf001):
+    """Once for the positions of messages, once for all windows."""
+    assert shuffles(plans.first_two_values_batch(spark, sf001)) == 2

@@ -124,20 +124,18 @@ def first_distinct_values(df: DataFrame, ts: str, tie: list[str], key: str, valu
                           out: str = "first_values", sep: str = ",") -> DataFrame:
     """The first ``n`` distinct values per key and window in time order.
 
-    Each (window, key, value) is first reduced to its earliest position
-    (partial aggregate), then a rank filter keeps ``n`` values per
-    (window, key) -- Spark applies that limit per partition before the
-    shuffle -- and the survivors are joined with ``sep`` in order.
+    What comes first in a window also comes first in its pane, so of each pane only
+    ``n`` values with their earliest positions are kept.  Rows are shuffled once, by
+    key and chunk of time, and each window picks from the panes of its chunk.
     """
-    first = (df.groupBy(_window(ts, size_s, slide_s).alias("w"), key, value)
-             .agg(F.min(F.struct(ts, *tie)).alias("_first")))
-    spec = Window.partitionBy("w", key).orderBy("_first", value)
-    top = (first.withColumn("_rank", F.row_number().over(spec))
-           .where(F.col("_rank") <= n))
-    joined = (top.groupBy("w", key)
-              .agg(F.array_sort(F.collect_list(F.struct("_rank", value))).alias("_vals")))
-    return _unpack(joined, [key, F.array_join(F.transform("_vals", lambda x: x[value]), sep)
-                            .alias(out)])
+    panes = (_in_chunks(df.select(ts, *tie, key, value), ts, [key], size_s, slide_s)
+             .groupBy(key, "_chunk", "_pane", value).agg(F.min(F.struct(ts, *tie)).alias("_first")))
+    spec = Window.partitionBy(key, "_chunk", "_pane").orderBy("_first", value)
+    top = panes.withColumn("_rank", F.row_number().over(spec)).where(F.col("_rank") <= n)
+    found = _chunk_windows(top, [key], F.struct("_first", F.col(value).alias("value")), size_s, slide_s,
+                           lambda rows: F.slice(F.array_distinct(
+                               F.transform(F.array_sort(rows), lambda x: x["value"])), 1, n))
+    return found.select("window_start", "window_end", key, F.array_join("_found", sep).alias(out))
 
 
 def first_distinct_from_state(state: DataFrame, key: str, value: str, n: int = 2,

@@ -217,3 +217,8 @@ def test_sets_of_windows_that_reach_over_chunks(spark):
 def test_first_values_are_shuffled_once_after_the_messages(spark, sf001):
     """Once for the positions of messages, once for all windows."""
     assert shuffles(plans.first_two_values_batch(spark, sf001)) == 2
+
+
+def test_incidents_are_merged_where_alerts_are_found(spark, sf001):
+    """Twice the logins, for incidents within chunks of time and at their edges, and these incidents."""
+    assert shuffles(plans.multi_ip_incidents(spark, sf001)) == 4

@@ -32,11 +32,12 @@ def multi_ip_incidents(spark: SparkSession, base_dir: str, size_s: int = 600, sl
                        threshold: int = 2) -> DataFrame:
     """Bursts of multi-IP alerts: an account's alerts whose windows overlap or
     touch are one incident, with all addresses seen in it."""
-    alerts = multi_ip_alert_batch(spark, base_dir, size_s, slide_s, threshold)
+    alerts = multi_ip_alert_batch(spark, base_dir, size_s, slide_s, threshold, chunk="_chunk")
     together = F.array_distinct(F.flatten(F.collect_set("ips")))
     found = merge_intervals(alerts, ["account"], "window_start", "window_end", size_s,
                             {"n_windows": F.count("*"), "ips": together},
-                            {"n_windows": F.sum("n_windows"), "ips": together})
+                            {"n_windows": F.sum("n_windows"), "ips": together},
+                            windows.chunk_seconds(size_s, slide_s), "_chunk")
     return found.select("account", F.col("window_start").alias("incident_start"),
                         F.col("window_end").alias("incident_end"), "n_windows",
                         F.size("ips").cast("bigint").alias("n_ips"), F.array_sort("ips").alias("ips"))

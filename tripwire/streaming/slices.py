@@ -37,7 +37,7 @@ def in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
     low, high = slices.agg(F.min(SLICE), F.max(SLICE)).first()
     if low is None:
         return rows.limit(0)
-    return rows.where(F.col(SLICE).between(low, high)).join(slices, SLICE, "left_semi")
+    return rows.where(F.col(SLICE).between(low, high)).join(F.broadcast(slices), SLICE, "left_semi")
 
 
 class SlicedTable:
@@ -63,7 +63,16 @@ class SlicedTable:
         """The rows as batch ``before`` finds them, or the present ones."""
         newest = self._log(before).groupBy(SLICE).agg(F.max(BATCH).alias(BATCH))
         rows = read_sink(self.spark, f"{self.path}/rows", f"{self.columns}, {SLICE} bigint")
-        return rows.join(newest, [SLICE, BATCH]).drop(BATCH)
+        return rows.join(F.broadcast(newest), [SLICE, BATCH]).drop(BATCH)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch wrote."""
+        rows = read_sink(self.spark, f"{self.path}/rows", f"{self.columns}, {SLICE} bigint")
+        return rows.where(F.col(BATCH) == batch_id).drop(BATCH, SLICE)
+
+    def holds(self, slices: DataFrame, before: int) -> bool:
+        """Whether any of ``slices`` was written before a batch."""
+        return not self._log(before).join(F.broadcast(slices), SLICE, "left_semi").isEmpty()
 
     def kept_from(self, before: int) -> int | None:
         """The first slice that wasn't forgotten."""
@@ -83,7 +92,9 @@ class SlicedTable:
 class WindowedResults:
     """The results of time windows over a stream's rows.
 
-    ``keys`` identify a row; copies have the same time.  With ``lifetime_s``, rows
+    ``keys`` identify a row; copies have the same time.  Without keys every row is
+    taken as it comes, which suits sources without copies and results that copies
+    don't change.  With ``lifetime_s``, rows
     so much older than the newest one are forgotten when history is compacted.
     Should a later batch need them, ``archive`` gives them again (a table of all rows
     with the history's columns); without an archive, rows that late are left out.
@@ -109,12 +120,15 @@ class WindowedResults:
         back = -(-reach_s // WIDTH)
         forgotten = self.history.kept_from(batch_id) if self.lifetime_s else None
         old = self.history.read(batch_id)
-        new = rows.withColumn(SLICE, slice_of(self.time)).dropDuplicates(self.keys)
+        new = rows.withColumn(SLICE, slice_of(self.time))
+        if self.keys:  # shuffled first, so that no task sorts what it reads
+            new = new.repartition(*self.keys).dropDuplicates(self.keys)
         if forgotten is not None and self.archive is None:
             new = new.where(F.col(SLICE) >= forgotten)
         new_rows = new = new.persist()
         touched = new.select(SLICE).distinct()
-        new = new.join(in_slices(old, touched).select(SLICE, *self.keys), [SLICE, *self.keys], "left_anti")
+        if self.keys and self.history.holds(touched, batch_id):
+            new = new.join(in_slices(old, touched).select(SLICE, *self.keys), [SLICE, *self.keys], "left_anti")
         affected = _spread(touched, 0, back)
         archived = None
         if forgotten is not None and self.archive:
@@ -127,12 +141,15 @@ class WindowedResults:
             affected = affected.where(F.col(SLICE) >= forgotten + back)
         affected = affected.persist()
         needed = _spread(affected, back, 0)
-        seen = in_slices(old, needed).unionByName(new)
+        seen = new
+        if self.history.holds(needed, batch_id):
+            seen = in_slices(old, needed).unionByName(new)
         if archived is not None:
             seen = seen.unionByName(in_slices(archived, needed)).dropDuplicates(self.keys)
-        seen = seen.persist()  # several windows are made of it
+        if seen is not new_rows:
+            seen = seen.persist()  # several windows are made of it
         found = judge(seen.drop(SLICE)).withColumn(SLICE, slice_of(self.result_time))
-        self.results.replace(found.join(affected, SLICE, "left_semi"), affected, batch_id)
+        self.results.replace(found.join(F.broadcast(affected), SLICE, "left_semi"), affected, batch_id)
         self._remember(old, new, touched, batch_id, forgotten)
         for df in (seen, affected, new_rows):
             df.unpersist()

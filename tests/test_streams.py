@@ -2,13 +2,14 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
 from tripwire.plans import login_rules, logins, messages, payments, rule_jobs
-from tripwire.session import checkpoint_root
+from tripwire.session import checkpoint_root, work_dir
 from tripwire.sources.kafka import KAFKA_SCHEMA
 from tripwire.sources.tables import read_table
 from tripwire.streaming import history, jobs, rule_streams, slices
@@ -142,3 +143,16 @@ def test_streams_without_matching_input_return_no_rows(spark, sf001, job, table,
     got = job(spark, sf001, source=spark.readStream.schema(feed.schema).parquet(landing))
     assert got.columns == columns.split()
     assert got.collect() == []
+
+
+@pytest.mark.parametrize("job", [jobs.kafka_word_count_stream])
+def test_windowed_streams_keep_no_state_for_each_row(spark, sf001, job):
+    """Made-up logins; results lie in files by slice of time, not in state stores that grow with every row."""
+    run_id = uuid.uuid4().hex
+    landing = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex}"
+    rows = [(None, f"ann 10.0.0.{i}".encode(), "logins", 0, i, dt.datetime(2025, 3, 7, 0, 0, i), 0) for i in (1, 2)]
+    spark.createDataFrame(rows, KAFKA_SCHEMA).coalesce(1).write.parquet(landing)
+    found = job(spark, sf001, run_id=run_id, source=spark.readStream.schema(KAFKA_SCHEMA).parquet(landing))
+    assert found.count() > 0
+    checkpoint = Path(work_dir(spark, job.__name__, run_id)) / "checkpoint"
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()

@@ -138,19 +138,6 @@ def first_distinct_values(df: DataFrame, ts: str, tie: list[str], key: str, valu
     return found.select("window_start", "window_end", key, F.array_join("_found", sep).alias(out))
 
 
-def first_distinct_from_state(state: DataFrame, key: str, value: str, n: int = 2,
-                              out: str = "first_values", sep: str = ",") -> DataFrame:
-    """Finish ``first_distinct_values`` from per-(window, key, value) earliest
-    positions kept by a stream (columns window_start, window_end, key, value,
-    first)."""
-    spec = Window.partitionBy("window_start", key).orderBy("first", value)
-    top = state.withColumn("_rank", F.row_number().over(spec)).where(F.col("_rank") <= n)
-    return (top.groupBy("window_start", "window_end", key)
-            .agg(F.array_sort(F.collect_list(F.struct("_rank", value))).alias("_vals"))
-            .select("window_start", "window_end", key,
-                    F.array_join(F.transform("_vals", lambda x: x[value]), sep).alias(out)))
-
-
 def sliding_aggregate(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int,
                       aggregate: str, out: str = "agg_value") -> DataFrame:
     """Any Spark SQL aggregate per key and window.

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions.tokens import split_tokens
-from tripwire.operators import parse
+from tripwire.operators import parse, windows
 from tripwire.operators.transforms import filter_contains
 from tripwire.plans.inputs import login_ips
-from tripwire.sources.kafka import POSITION, distinct_messages_stream, utf8
+from tripwire.sources.kafka import POSITION, utf8
 from tripwire.sources.tables import read_table, read_table_stream
-from tripwire.streaming.runner import (StreamRun, latest_per_key, once_per_key, preview,
-                                       read_sink, run_to_end, start, write_batch)
+from tripwire.streaming.runner import (StreamRun, once_per_key, preview, read_sink, run_to_end, start,
+                                       write_batch)
+from tripwire.streaming.slices import WindowedResults
 from tripwire.streaming.snapshots import RuleSnapshots
 
-LATENESS = "6 hours"
+#: Rows that come later than this may be left out.
+LATENESS_S = 6 * 3600
+_POSITION = "topic string, partition int, offset bigint"
 
 
 def _finish(query, wait: bool) -> None:
@@ -40,51 +43,54 @@ def _changelog_handler(path: str, preview_rows: int, order: list[str]):
     return handle
 
 
-def _window_cols(df: DataFrame, rest: list[str]) -> DataFrame:
-    return df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     *rest)
+def _windowed(spark: SparkSession, run: StreamRun, time: str, keys: list[str], columns: str,
+              result_columns: str) -> WindowedResults:
+    """Window results kept by slice of time: a batch costs what it brings and changes, not what came before."""
+    return WindowedResults(spark, run.root, time, keys, columns, result_columns, "window_end", LATENESS_S)
 
 
 def sliding_message_count_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
                                  slide_s: int = 10, run_id: str | None = None,
                                  trigger: dict | None = None, preview_rows: int = 10,
-                                 source: DataFrame | None = None, wait: bool = True) -> DataFrame:
-    """Identical login texts per sliding window, as a stream (update mode)."""
+                                 source: DataFrame | None = None, wait: bool = True) -> DataFrame | None:
+    """Identical login texts per sliding window, as a stream."""
     run = StreamRun.new(spark, "sliding_message_count_stream", run_id)
     src = source if source is not None else read_table_stream(spark, base_dir, "login_feed")
-    msgs = (distinct_messages_stream(src, LATENESS)
-            .select("timestamp", utf8("value").alias("message"))
-            .where(F.col("message").isNotNull()))
-    counts = _window_cols(
-        msgs.groupBy(F.window("timestamp", f"{size_s} seconds", f"{slide_s} seconds").alias("w"),
-                     "message").agg(F.count(F.lit(1)).alias("n")),
-        ["message", "n"])
-    out = run.table("counts")
-    _finish(start(counts, _changelog_handler(out, preview_rows, ["window_start", "message"]),
-                  run, "update", trigger), wait)
+    msgs = src.select(*POSITION, "timestamp", utf8("value").alias("message")).where(F.col("message").isNotNull())
+    state = _windowed(spark, run, "timestamp", POSITION, f"{_POSITION}, timestamp timestamp, message string",
+                      "window_start timestamp, window_end timestamp, message string, n bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.add(batch, batch_id, lambda seen: windows.sliding_count(
+            seen, "timestamp", ["message"], size_s, slide_s, "n"), size_s)
+        preview(state.results.written_by(batch_id), preview_rows, ["window_start", "message"])
+
+    _finish(start(msgs, handle, run, "append", trigger), wait)
     if not wait:
         return None
-    columns = "window_start timestamp, window_end timestamp, message string, n bigint"
-    return latest_per_key(read_sink(spark, out, columns), ["window_start", "message"]).select(
-        "window_start", "window_end", "message", "n")
+    return state.results.read().select("window_start", "window_end", "message", "n")
 
 
 def _word_counts_stream(spark: SparkSession, job: str, src: DataFrame, ts: str, text: str,
                         interval_s: int, run_id: str | None, trigger: dict | None,
-                        preview_rows: int, wait: bool) -> DataFrame | None:
+                        preview_rows: int, wait: bool, keys: list[str], key_columns: str = "") -> DataFrame | None:
+    """Words of ``text`` per interval of ``ts``; ``keys`` tell copies of a row, if there can be any."""
     run = StreamRun.new(spark, job, run_id)
-    words = src.select(ts, F.explode(split_tokens(F.col(text))).alias("word"))
-    counts = _window_cols(
-        words.groupBy(F.window(ts, f"{interval_s} seconds").alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("n")), ["word", "n"])
-    out = run.table("counts")
-    _finish(start(counts.drop("window_end"),
-                  _changelog_handler(out, preview_rows, ["window_start", "word"]),
-                  run, "update", trigger), wait)
+    state = _windowed(spark, run, ts, keys, f"{key_columns}{ts} timestamp, {text} string",
+                      "window_start timestamp, window_end timestamp, word string, n bigint")
+
+    def count(seen: DataFrame) -> DataFrame:
+        words = seen.select(ts, F.explode(split_tokens(F.col(text))).alias("word"))
+        return windows.sliding_count(words, ts, ["word"], interval_s)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.add(batch, batch_id, count, interval_s)
+        preview(state.results.written_by(batch_id).drop("window_end"), preview_rows, ["window_start", "word"])
+
+    _finish(start(src.select(*keys, ts, text), handle, run, "append", trigger), wait)
     if not wait:
         return None
-    return latest_per_key(read_sink(spark, out, "window_start timestamp, word string, n bigint"),
-                          ["window_start", "word"])
+    return state.results.read().select("window_start", "word", "n")
 
 
 def kafka_word_count_stream(spark: SparkSession, base_dir: str, interval_s: int = 5,
@@ -94,10 +100,9 @@ def kafka_word_count_stream(spark: SparkSession, base_dir: str, interval_s: int
     """Words of Kafka login messages per 5 s batch of create time; each batch
     counts from zero (a tumbling window, not a running total)."""
     src = source if source is not None else read_table_stream(spark, base_dir, "login_feed")
-    msgs = (distinct_messages_stream(src, LATENESS)
-            .select("timestamp", utf8("value").alias("text")).where(F.col("text").isNotNull()))
+    msgs = src.select(*POSITION, "timestamp", utf8("value").alias("text")).where(F.col("text").isNotNull())
     return _word_counts_stream(spark, "kafka_word_count_stream", msgs, "timestamp", "text",
-                               interval_s, run_id, trigger, preview_rows, wait)
+                               interval_s, run_id, trigger, preview_rows, wait, POSITION, f"{_POSITION}, ")
 
 
 def socket_word_count_stream(spark: SparkSession, base_dir: str, interval_s: int = 1,
@@ -110,9 +115,8 @@ def socket_word_count_stream(spark: SparkSession, base_dir: str, interval_s: int
     with ``received_at`` and ``value`` columns.
     """
     src = source if source is not None else read_table_stream(spark, base_dir, "log_lines")
-    lines = src.withWatermark("received_at", LATENESS).select("received_at", "value")
-    return _word_counts_stream(spark, "socket_word_count_stream", lines, "received_at", "value",
-                               interval_s, run_id, trigger, preview_rows, wait)
+    return _word_counts_stream(spark, "socket_word_count_stream", src, "received_at", "value",
+                               interval_s, run_id, trigger, preview_rows, wait, [])
 
 
 def socket_error_filter_stream(spark: SparkSession, base_dir: str, needle: str = "error",
@@ -138,32 +142,26 @@ def multi_ip_alert_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
                           source: DataFrame | None = None, wait: bool = True) -> DataFrame | None:
     """Accounts with two or more distinct IPs per sliding window, as a stream.
 
-    The stream keeps each (window, account) IP set in state (update mode).
-    Every micro-batch takes a rule snapshot (recorded by batch id) and
-    applies the active version's condition to the updated sets, seen as
-    ``agg_value``; alerts go to a change log overwritten by batch id.
+    Every micro-batch takes a rule snapshot (recorded by batch id) and works out
+    the windows that its logins reach; the active version's condition is applied
+    to their sets, whose size it sees as ``agg_value``.  A batch that is run again
+    replaces its own alerts.
     Unparsable lines go to a rejects sink from a second query on the source.
     """
     run = StreamRun.new(spark, "multi_ip_alert_stream", run_id)
     src = source if source is not None else read_table_stream(spark, base_dir, "login_feed")
     snapshots = RuleSnapshots(spark, lambda: read_table(spark, base_dir, "rule_versions"),
                               run.table("rule_snapshots"), [rule_set])
-    pairs = login_ips(src.withWatermark("timestamp", LATENESS).select("timestamp", "value"))
-    sets = _window_cols(
-        pairs.groupBy(F.window("timestamp", f"{size_s} seconds", f"{slide_s} seconds").alias("w"),
-                      "account").agg(F.collect_set("ip").alias("_set")),
-        ["account", F.size("_set").cast("bigint").alias("n_ips"),
-         F.array_sort("_set").alias("ips")])
-    out = run.table("alerts")
+    pairs = login_ips(src.select("timestamp", "value"))
+    state = _windowed(spark, run, "timestamp", [], "timestamp timestamp, account string, ip string",
+                      "window_start timestamp, window_end timestamp, account string, n_ips bigint, ips array<string>")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = snapshots.for_batch(batch_id).active(rule_set)
-        if version is None:
-            alerts = batch.where(F.lit(False))
-        else:
-            cond = F.expr(version.rules[0].condition)
-            alerts = batch.withColumn("agg_value", F.col("n_ips")).where(cond).drop("agg_value")
-        write_batch(alerts, out, batch_id)
+        holds = F.expr(version.rules[0].condition) if version else F.lit(False)
+        state.add(batch, batch_id, lambda seen: windows.sliding_distinct_set(
+            seen, "timestamp", ["account"], "ip", size_s, slide_s)
+            .withColumn("agg_value", F.col("n_ips")).where(holds).drop("agg_value"), size_s)
 
     rejects = parse.parse_key_list(src.select(*POSITION, "timestamp",
                                               utf8("value").alias("text")),
@@ -171,14 +169,11 @@ def multi_ip_alert_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
     reject_run = StreamRun(run.table("rejects_query"))
     q_rejects = start(rejects, lambda b, i: write_batch(b, run.table("rejects"), i),
                       reject_run, "append", trigger)
-    _finish(start(sets, handle, run, "update", trigger), wait)
+    _finish(start(pairs, handle, run, "append", trigger), wait)
     _finish(q_rejects, wait)
     if not wait:
         return None
-    columns = ("window_start timestamp, window_end timestamp, account string, n_ips bigint,"
-               " ips array<string>")
-    return latest_per_key(read_sink(spark, out, columns), ["window_start", "account"]) \
-        .select("window_start", "window_end", "account", "n_ips", "ips")
+    return state.results.read().select("window_start", "window_end", "account", "n_ips", "ips")
 
 
 def first_two_values_stream(spark: SparkSession, base_dir: str, size_s: int = 60,
@@ -187,31 +182,27 @@ def first_two_values_stream(spark: SparkSession, base_dir: str, size_s: int = 60
                             wait: bool = True) -> DataFrame | None:
     """First ``n`` distinct values per key and sliding window, as a stream.
 
-    State holds, per (window, key, value), the earliest (timestamp,
-    partition, offset) -- bounded by the distinct values a key shows in a
-    window.  The result view ranks those positions; a late row simply moves
-    a value's earliest position.  Lines of fewer than two tokens go to a
+    A batch works out the windows that its messages reach, so a late message
+    also changes what came first.  Lines of fewer than two tokens go to a
     rejects sink.
     """
-    from tripwire.operators.windows import first_distinct_from_state
     run = StreamRun.new(spark, "first_two_values_stream", run_id)
     src = source if source is not None else read_table_stream(spark, base_dir, "login_feed")
-    msgs = src.withWatermark("timestamp", LATENESS).select(
-        "timestamp", "partition", "offset", utf8("value").alias("text"))
+    msgs = src.select("timestamp", "partition", "offset", utf8("value").alias("text"))
     parsed = parse.parse_key_value(msgs, "text", ["timestamp", "partition", "offset"])
-    state = _window_cols(
-        parsed.rows.groupBy(F.window("timestamp", f"{size_s} seconds",
-                                     f"{slide_s} seconds").alias("w"), "key", "value")
-        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first")),
-        ["key", "value", "first"])
-    out = run.table("first_positions")
+    state = _windowed(spark, run, "timestamp", [],
+                      "timestamp timestamp, partition int, offset bigint, key string, value string",
+                      "window_start timestamp, window_end timestamp, key string, first_values string")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.add(batch, batch_id, lambda seen: windows.first_distinct_values(
+            seen, "timestamp", ["partition", "offset"], "key", "value", size_s, slide_s, n), size_s)
+
     q_rejects = start(parsed.rejects, lambda b, i: write_batch(b, run.table("rejects"), i),
                       StreamRun(run.table("rejects_query")), "append", trigger)
-    _finish(start(state, lambda b, i: write_batch(b, out, i), run, "update", trigger), wait)
+    pairs = parsed.rows.select("timestamp", "partition", "offset", "key", "value")
+    _finish(start(pairs, handle, run, "append", trigger), wait)
     _finish(q_rejects, wait)
     if not wait:
         return None
-    columns = ("window_start timestamp, window_end timestamp, key string, value string,"
-               " first struct<timestamp:timestamp,partition:int,offset:bigint>")
-    current = latest_per_key(read_sink(spark, out, columns), ["window_start", "key", "value"])
-    return first_distinct_from_state(current, "key", "value", n)
+    return state.results.read().select("window_start", "window_end", "key", "first_values")

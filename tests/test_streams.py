@@ -146,7 +146,7 @@ def test_streams_without_matching_input_return_no_rows(spark, sf001, job, table,
 
 
 @pytest.mark.parametrize("job", [jobs.kafka_word_count_stream, jobs.sliding_message_count_stream,
-                                 jobs.first_two_values_stream])
+                                 jobs.first_two_values_stream, jobs.multi_ip_alert_stream])
 def test_windowed_streams_keep_no_state_for_each_row(spark, sf001, job):
     """Made-up logins; results lie in files by slice of time, not in state stores that grow with every row."""
     run_id = uuid.uuid4().hex

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
+from tripwire.operators import windows
 from tripwire.plans import login_rules, logins, messages, payments, rule_jobs
 from tripwire.session import checkpoint_root, work_dir
 from tripwire.sources.kafka import KAFKA_SCHEMA
@@ -157,3 +158,13 @@ def test_windowed_streams_keep_no_state_for_each_row(spark, sf001, job):
     assert found.count() > 0
     checkpoint = Path(work_dir(spark, job.__name__, run_id)) / "checkpoint"
     assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
+
+@pytest.mark.parametrize("job", [jobs.sliding_message_count_stream])
+def test_windows_of_a_large_batch_take_more_tasks_not_larger_ones(spark, sf001, monkeypatch, job):
+    """Each task writes its results to a file of its own."""
+    monkeypatch.setattr(windows, "TASK_ROWS", 1000)
+    run_id = uuid.uuid4().hex
+    job(spark, sf001, run_id=run_id)
+    files = (Path(work_dir(spark, job.__name__, run_id)) / "results" / "rows").rglob("*.parquet")
+    assert len(list(files)) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -12,6 +13,7 @@ from tripwire.plans import logins as plans
 from tripwire.rules.book import RuleBook
 from tripwire.rules.fire import fire_active, fire_in_force
 from tripwire.plans.messages import error_switch
+from tripwire.sources.tables import read_table
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -222,3 +224,27 @@ def test_first_values_are_shuffled_once_after_the_messages(spark, sf001):
 def test_incidents_are_merged_where_alerts_are_found(spark, sf001):
     """Twice the logins, for incidents within chunks of time and at their edges, and these incidents."""
     assert shuffles(plans.multi_ip_incidents(spark, sf001)) == 4
+
+
+def test_sliding_counts_shuffle_rows_once(spark):
+    """By key and chunk of time; panes aren't shuffled again for their windows."""
+    assert shuffles(windows.sliding_count(logins(spark), "ts", ["account"], 30, 10)) == 1
+
+
+def test_sliding_counts_equal_looking_at_every_window(spark):
+    """Windows that overlap, and that reach over chunks; null is a key."""
+    rng = random.Random(8)
+    rows = [(at(rng.randrange(900)), rng.choice(["a", "b", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "ts timestamp, k string")
+    for size, slide in ((30, 10), (30, 20), (600, 60)):
+        want = Counter((start, k) for ts, k in rows for start in range(-size, 900)
+                       if start % slide == 0 and at(start) <= ts < at(start + size))
+        got = windows.sliding_count(df, "ts", ["k"], size, slide).collect()
+        assert {(int((r.window_start - T0).total_seconds()), r.k): r.n for r in got} == want
+        assert all(r.window_end - r.window_start == dt.timedelta(seconds=size) for r in got)
+
+
+@pytest.mark.parametrize("job", [plans.sliding_message_count_batch])
+def test_windows_of_more_logins_take_more_tasks_not_larger_ones(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(windows, "TASK_ROWS", 1000)
+    assert job(spark, sf001).rdd.getNumPartitions() == -(-read_table(spark, sf001, "login_feed").count() // 1000)

@@ -1,8 +1,7 @@
 """Sliding, tumbling and trailing-time window operators.
 
 Sliding windows are epoch-aligned ``[start, start + size)`` with one window
-starting every ``slide``; they use Spark's ``window`` so the same code runs on
-tables and streams.  Trailing windows ``(t - L, t]`` are evaluated per event
+starting every ``slide``.  Trailing windows ``(t - L, t]`` are evaluated per event
 from running counts or a range frame; see ``trailing_aggregate`` for how they stay parallel.
 """
 
@@ -33,8 +32,10 @@ def _pane_seconds(size_s: int, slide_s: int | None) -> int:
     return gcd(size_s, slide_s or size_s)
 
 
-#: Sets of sliding windows are worked out in chunks of time about so many windows long.
+#: Sliding windows are worked out in chunks of time about so many windows long.
 CHUNK_WINDOWS = 8
+#: A task works out the windows of about so many rows, so its memory doesn't grow with the table.
+TASK_ROWS = 250_000
 
 
 def chunk_seconds(size_s: int, slide_s: int) -> int:
@@ -42,35 +43,44 @@ def chunk_seconds(size_s: int, slide_s: int) -> int:
     return -(-CHUNK_WINDOWS * size_s // slide_s) * slide_s
 
 
-def _in_chunks(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int) -> DataFrame:
+def _in_chunks(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int,
+               rows: int | None, keep_ts: bool = False) -> DataFrame:
     """Rows with the second ``_pane`` their pane starts, and the ``_chunk`` of the windows they lie in.
 
     A row near the start of a chunk also lies in windows of the one before, so it
-    goes into both.  All rows of a key and chunk are in one partition.
+    goes into both.  All rows of a key and chunk are in one partition.  ``rows`` says
+    how many rows there are about, and so how many partitions; else Spark sets them.
     """
     pane, length = _pane_seconds(size_s, slide_s), chunk_seconds(size_s, slide_s)
     placed = df.where(F.col(ts).isNotNull()).withColumn(
         "_pane", F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / pane) * pane)
     chunks = F.sequence(F.floor((F.col("_pane") - (size_s - pane)) / length), F.floor(F.col("_pane") / length))
-    return placed.withColumn("_chunk", F.explode(chunks)).repartition(*keys, "_chunk")
+    placed = placed.withColumn("_chunk", F.explode(chunks))
+    tasks = [] if rows is None else [max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))]
+    return (placed if keep_ts else placed.drop(ts)).repartition(*tasks, *keys, "_chunk")
+
+
+def _starts(low: str, high: str, size_s: int, slide_s: int) -> Column:
+    """Starts of the windows of ``_chunk`` that reach from the pane ``low`` to the pane ``high``; null if none."""
+    length = chunk_seconds(size_s, slide_s)
+    first = F.greatest(F.col("_chunk") * length, (F.floor((F.col(low) - size_s) / slide_s) + 1) * slide_s)
+    last = F.least((F.col("_chunk") + 1) * length - slide_s, F.floor(F.col(high) / slide_s) * slide_s)
+    return F.when(first <= last, F.sequence(first, last, F.lit(slide_s).cast("bigint")))
 
 
 def _chunk_windows(df: DataFrame, keys: list[str], row: Column, size_s: int, slide_s: int,
                    result: Callable[[Column], Column]) -> DataFrame:
     """``keys``, ``_chunk``, ``window_start``, ``window_end`` and ``_found``: ``result`` of the distinct
     ``row`` structs in each window that holds any.  Takes what ``_in_chunks`` gives."""
-    length = chunk_seconds(size_s, slide_s)
     seen = df.groupBy(*keys, "_chunk").agg(
         F.collect_set(F.struct("_pane", row.alias("row"))).alias("_seen"),
         F.min("_pane").alias("_low"), F.max("_pane").alias("_high"))
-    low = F.greatest(F.col("_chunk") * length, (F.floor((F.col("_low") - size_s) / slide_s) + 1) * slide_s)
-    high = F.least((F.col("_chunk") + 1) * length - slide_s, F.floor(F.col("_high") / slide_s) * slide_s)
 
     def window(start: Column) -> Column:
         inside = F.filter("_seen", lambda x: (x["_pane"] >= start) & (x["_pane"] < start + size_s))
         return F.struct(start.alias("start"), result(F.transform(inside, lambda x: x["row"])).alias("found"))
 
-    starts = F.when(low <= high, F.sequence(low, high, F.lit(slide_s).cast("bigint")))
+    starts = _starts("_low", "_high", size_s, slide_s)
     return (seen.select(*keys, "_chunk", F.explode(F.transform(starts, window)).alias("_w"))
             .where(F.size("_w.found") > 0)
             .select(*keys, "_chunk", F.timestamp_seconds("_w.start").alias("window_start"),
@@ -80,7 +90,7 @@ def _chunk_windows(df: DataFrame, keys: list[str], row: Column, size_s: int, sli
 
 def sliding_distinct_set(df: DataFrame, ts: str, keys: list[str], value: str,
                          size_s: int, slide_s: int, count_name: str = "n_ips",
-                         set_name: str = "ips", chunk: str | None = None) -> DataFrame:
+                         set_name: str = "ips", chunk: str | None = None, rows: int | None = None) -> DataFrame:
     """Distinct values per key and window, sorted by code point.
 
     Null values are ignored; groups without a value give no row.  Rows are
@@ -88,31 +98,36 @@ def sliding_distinct_set(df: DataFrame, ts: str, keys: list[str], value: str,
     windows: each window picks its values from those of its chunk.  A hot key
     is spread over its chunks.  ``chunk`` names a further column with the number
     of the ``chunk_seconds`` that a window starts in, by which rows stay together.
+    ``rows`` is about the number of rows; with it, tasks stay small however many come.
     """
-    rows = df.where(F.col(value).isNotNull()).select(ts, *keys, value)
-    found = _chunk_windows(_in_chunks(rows, ts, keys, size_s, slide_s), keys, F.col(value), size_s, slide_s,
+    filled = df.where(F.col(value).isNotNull()).select(ts, *keys, value)
+    found = _chunk_windows(_in_chunks(filled, ts, keys, size_s, slide_s, rows), keys, F.col(value), size_s, slide_s,
                            lambda values: F.array_sort(F.array_distinct(values)))
     return found.select("window_start", "window_end", *keys, F.size("_found").cast("bigint").alias(count_name),
                         F.col("_found").alias(set_name), *([F.col("_chunk").alias(chunk)] if chunk else []))
 
 
 def sliding_count(df: DataFrame, ts: str, keys: list[str], size_s: int,
-                  slide_s: int | None = None, name: str = "n") -> DataFrame:
+                  slide_s: int | None = None, name: str = "n", rows: int | None = None) -> DataFrame:
     """Rows per key and window; absent keys give no row (no zero counts).
 
     Counts are taken per pane first and summed into windows, so each input
-    row is read once instead of once per window it belongs to.
+    row is read once instead of once per window it belongs to.  For sliding windows
+    rows are shuffled once, by key and chunk of time, and their panes and windows are
+    counted there.  ``rows`` is about their number; with it, tasks stay small
+    however many come.
     """
     pane = _pane_seconds(size_s, slide_s)
     if pane == size_s:
         grouped = (df.groupBy(_window(ts, size_s).alias("w"), *keys)
                    .agg(F.count(F.lit(1)).alias(name)))
         return _unpack(grouped, keys + [name])
-    panes = (df.groupBy(F.window(ts, f"{pane} seconds").start.alias("_pane"), *keys)
-             .agg(F.count(F.lit(1)).alias("_c")))
-    grouped = (panes.groupBy(_window("_pane", size_s, slide_s).alias("w"), *keys)
-               .agg(F.sum("_c").cast("bigint").alias(name)))
-    return _unpack(grouped, keys + [name])
+    panes = (_in_chunks(df.select(ts, *keys), ts, keys, size_s, slide_s, rows)
+             .groupBy(*keys, "_chunk", "_pane").agg(F.count(F.lit(1)).alias("_c")))
+    counted = (panes.select(*keys, "_chunk", "_c", F.explode(_starts("_pane", "_pane", size_s, slide_s)).alias("_start"))
+               .groupBy(*keys, "_chunk", "_start").agg(F.sum("_c").alias(name)))
+    return counted.select(F.timestamp_seconds("_start").alias("window_start"),
+                          F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"), *keys, name)
 
 
 def at_least(df: DataFrame, col: str, threshold: int) -> DataFrame:
@@ -121,14 +136,15 @@ def at_least(df: DataFrame, col: str, threshold: int) -> DataFrame:
 
 def first_distinct_values(df: DataFrame, ts: str, tie: list[str], key: str, value: str,
                           size_s: int, slide_s: int, n: int = 2,
-                          out: str = "first_values", sep: str = ",") -> DataFrame:
+                          out: str = "first_values", sep: str = ",", rows: int | None = None) -> DataFrame:
     """The first ``n`` distinct values per key and window in time order.
 
     What comes first in a window also comes first in its pane, so of each pane only
     ``n`` values with their earliest positions are kept.  Rows are shuffled once, by
     key and chunk of time, and each window picks from the panes of its chunk.
+    ``rows`` is about the number of rows; with it, tasks stay small however many come.
     """
-    panes = (_in_chunks(df.select(ts, *tie, key, value), ts, [key], size_s, slide_s)
+    panes = (_in_chunks(df.select(ts, *tie, key, value), ts, [key], size_s, slide_s, rows, keep_ts=True)
              .groupBy(key, "_chunk", "_pane", value).agg(F.min(F.struct(ts, *tie)).alias("_first")))
     spec = Window.partitionBy(key, "_chunk", "_pane").orderBy("_first", value)
     top = panes.withColumn("_rank", F.row_number().over(spec)).where(F.col("_rank") <= n)

@@ -13,6 +13,11 @@ from tripwire.sources.kafka import drop_resent, to_kafka_records, utf8
 from tripwire.sources.tables import read_table
 
 
+def _login_count(spark: SparkSession, base_dir: str) -> int:
+    """Rows of the login table, as its files' footers tell."""
+    return read_table(spark, base_dir, "login_feed").count()
+
+
 def multi_ip_alert_batch(spark: SparkSession, base_dir: str, size_s: int = 600,
                          slide_s: int = 60, threshold: int = 2, chunk: str | None = None) -> DataFrame:
     """Accounts that used ``threshold`` or more distinct IPs within a sliding
@@ -98,7 +103,7 @@ def sliding_message_count_batch(spark: SparkSession, base_dir: str, size_s: int
     """Identical login texts per sliding window; re-sends count again."""
     msgs = login_messages(spark, base_dir).where(F.col("text").isNotNull())
     counted = windows.sliding_count(msgs.withColumnRenamed("text", "message"), "timestamp",
-                                    ["message"], size_s, slide_s, "n")
+                                    ["message"], size_s, slide_s, "n", _login_count(spark, base_dir))
     return counted.select("window_start", "window_end", "message", "n")
 
 

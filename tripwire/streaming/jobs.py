@@ -62,7 +62,7 @@ def sliding_message_count_stream(spark: SparkSession, base_dir: str, size_s: int
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.add(batch, batch_id, lambda seen: windows.sliding_count(
-            seen, "timestamp", ["message"], size_s, slide_s, "n"), size_s)
+            seen, "timestamp", ["message"], size_s, slide_s, "n", seen.count()), size_s)
         preview(state.results.written_by(batch_id), preview_rows, ["window_start", "message"])
 
     _finish(start(msgs, handle, run, "append", trigger), wait)

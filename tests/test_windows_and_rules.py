@@ -244,7 +244,8 @@ def test_sliding_counts_equal_looking_at_every_window(spark):
         assert all(r.window_end - r.window_start == dt.timedelta(seconds=size) for r in got)
 
 
-@pytest.mark.parametrize("job", [plans.sliding_message_count_batch])
+@pytest.mark.parametrize("job", [plans.first_two_values_batch,
+                                 plans.sliding_message_count_batch])
 def test_windows_of_more_logins_take_more_tasks_not_larger_ones(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(windows, "TASK_ROWS", 1000)
     assert job(spark, sf001).rdd.getNumPartitions() == -(-read_table(spark, sf001, "login_feed").count() // 1000)

@@ -114,7 +114,7 @@ def first_two_values_batch(spark: SparkSession, base_dir: str, size_s: int = 60,
     msgs = login_messages(spark, base_dir)
     pairs = parse.parse_key_value(msgs, "text", ["timestamp", "partition", "offset"]).rows
     return windows.first_distinct_values(pairs, "timestamp", ["partition", "offset"], "key",
-                                         "value", size_s, slide_s, n)
+                                         "value", size_s, slide_s, n, rows=_login_count(spark, base_dir))
 
 
 def alert_records(spark: SparkSession, base_dir: str, topic: str = "alerts") -> DataFrame:

@@ -196,7 +196,7 @@ def first_two_values_stream(spark: SparkSession, base_dir: str, size_s: int = 60
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.add(batch, batch_id, lambda seen: windows.first_distinct_values(
-            seen, "timestamp", ["partition", "offset"], "key", "value", size_s, slide_s, n), size_s)
+            seen, "timestamp", ["partition", "offset"], "key", "value", size_s, slide_s, n, rows=seen.count()), size_s)
 
     q_rejects = start(parsed.rejects, lambda b, i: write_batch(b, run.table("rejects"), i),
                       StreamRun(run.table("rejects_query")), "append", trigger)

@@ -41,7 +41,8 @@ def multi_ip_alert_by_region(spark: SparkSession, base_dir: str, size_s: int = 6
         J.field("fields", "ipAddress").alias("ipAddress"))
     logins = logins.where(F.col("userName").isNotNull() & F.col("ipAddress").isNotNull())
     sets = windows.sliding_distinct_set(logins, "timestamp", ["userName", "region"],
-                                        "ipAddress", size_s, slide_s)
+                                        "ipAddress", size_s, slide_s,
+                                        rows=read_table(spark, base_dir, "json_login_feed").count())
     return windows.at_least(sets, "n_ips", threshold)
 
 

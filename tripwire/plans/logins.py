@@ -29,7 +29,7 @@ def multi_ip_alert_batch(spark: SparkSession, base_dir: str, size_s: int = 600,
     """
     records = read_table(spark, base_dir, "login_feed").select("value", "timestamp")
     sets = windows.sliding_distinct_set(login_ips(records), "timestamp", ["account"], "ip",
-                                        size_s, slide_s, chunk=chunk)
+                                        size_s, slide_s, chunk=chunk, rows=_login_count(spark, base_dir))
     return windows.at_least(sets, "n_ips", threshold)
 
 

@@ -244,7 +244,7 @@ def test_sliding_counts_equal_looking_at_every_window(spark):
         assert all(r.window_end - r.window_start == dt.timedelta(seconds=size) for r in got)
 
 
-@pytest.mark.parametrize("job", [plans.alert_records, plans.first_two_values_batch,
+@pytest.mark.parametrize("job", [plans.sliding_distinct_ips, plans.alert_records, plans.first_two_values_batch,
                                  plans.sliding_message_count_batch])
 def test_windows_of_more_logins_take_more_tasks_not_larger_ones(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(windows, "TASK_ROWS", 1000)

@@ -60,7 +60,7 @@ def sliding_distinct_ips(spark: SparkSession, base_dir: str, size_s: int = 30,
     """Each account's distinct IPs per sliding window (default 30 s every 10 s)."""
     records = read_table(spark, base_dir, "login_feed").select("value", "timestamp")
     return windows.sliding_distinct_set(login_ips(records), "timestamp", ["account"], "ip",
-                                        size_s, slide_s)
+                                        size_s, slide_s, rows=_login_count(spark, base_dir))
 
 
 def kafka_value_decode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -160,7 +160,8 @@ def test_windowed_streams_keep_no_state_for_each_row(spark, sf001, job):
     assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
 
 
-@pytest.mark.parametrize("job", [jobs.sliding_message_count_stream, jobs.first_two_values_stream])
+@pytest.mark.parametrize("job", [jobs.sliding_message_count_stream, jobs.first_two_values_stream,
+                                 jobs.multi_ip_alert_stream])
 def test_windows_of_a_large_batch_take_more_tasks_not_larger_ones(spark, sf001, monkeypatch, job):
     """Each task writes its results to a file of its own."""
     monkeypatch.setattr(windows, "TASK_ROWS", 1000)

@@ -160,7 +160,7 @@ def multi_ip_alert_stream(spark: SparkSession, base_dir: str, size_s: int = 30,
         version = snapshots.for_batch(batch_id).active(rule_set)
         holds = F.expr(version.rules[0].condition) if version else F.lit(False)
         state.add(batch, batch_id, lambda seen: windows.sliding_distinct_set(
-            seen, "timestamp", ["account"], "ip", size_s, slide_s)
+            seen, "timestamp", ["account"], "ip", size_s, slide_s, rows=seen.count())
             .withColumn("agg_value", F.col("n_ips")).where(holds).drop("agg_value"), size_s)
 
     rejects = parse.parse_key_list(src.select(*POSITION, "timestamp",

@@ -126,7 +126,7 @@ class WindowedResults:
         if forgotten is not None and self.archive is None:
             new = new.where(F.col(SLICE) >= forgotten)
         new_rows = new = new.persist()
-        touched = new.select(SLICE).distinct()
+        slices = touched = new.select(SLICE).distinct().persist()  # read many times, and new rows but once
         if self.keys and self.history.holds(touched, batch_id):
             new = new.join(in_slices(old, touched).select(SLICE, *self.keys), [SLICE, *self.keys], "left_anti")
         affected = _spread(touched, 0, back)
@@ -151,7 +151,7 @@ class WindowedResults:
         found = judge(seen.drop(SLICE)).withColumn(SLICE, slice_of(self.result_time))
         self.results.replace(found.join(F.broadcast(affected), SLICE, "left_semi"), affected, batch_id)
         self._remember(old, new, touched, batch_id, forgotten)
-        for df in (seen, affected, new_rows):
+        for df in (seen, affected, slices, new_rows):
             df.unpersist()
 
     def _remember(self, old: DataFrame, new: DataFrame, touched: DataFrame, batch_id: int,

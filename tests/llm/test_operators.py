@@ -109,6 +109,20 @@ def test_near_copies_of_texts(spark):
     assert near_text.near_copies(rows.limit(0)).collect() == []
 
 
+def test_near_copies_hand_few_texts_at_once_to_python(spark, monkeypatch):
+    batch_rows, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", set()
+
+    def noted(df, job):
+        seen.add(int(spark.conf.get(batch_rows)))
+        return stored(df, job)
+
+    monkeypatch.setattr(near_text, "stored", noted)
+    before = spark.conf.get(batch_rows)
+    rows = spark.createDataFrame([(1, "one two three"), (2, "one two three")], "doc_id long, text string")
+    assert near_text.near_copies(rows).count() == 2
+    assert max(seen) <= 512 and spark.conf.get(batch_rows) == before
+
+
 def test_near_copies_in_a_large_family_of_texts(spark):
     # Made-up letters of one form: 0.75 alike, and each second one 0.81 like the one before it.
     rng = np.random.default_rng(4)

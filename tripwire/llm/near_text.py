@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
-from tripwire.llm.storage import result_of, stored
+from tripwire.llm.storage import batches_of, result_of, stored
 
 WORDS = 5
 SIMILAR = 0.8
@@ -45,6 +45,8 @@ KEPT_WORDS = 200_000
 PARTS = 16
 #: Texts of the largest group that has a rare shingle with which others are compared first.
 PIVOTS = 4
+#: Texts, or pairs of them, that a task hands to Python at once.
+BATCH = 512
 _WORD = re.compile(r"\w+")
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
@@ -218,12 +220,14 @@ def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     """
     shingles = stored(_shingled(texts), "shingles")
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    ranked = (shingles.join(counts.hint("merge"), "shingle").groupBy("doc_id", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
-    alone = F.col("n") - F.size("shared")  # shingles that no other text has come first
-    first = F.greatest(F.lit(0), F.floor(F.col("n") * (1 - least) + 1e-6) + 1 - alone).cast("int")
-    rare = (ranked.select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", 1, first)))
-            .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("rest"), "col.shingle"))
+    # Windows sort rows in memory that Spark can spill; collected lists would be objects on the heap.
+    rarest = Window.partitionBy("doc_id").orderBy("texts", "shingle")
+    whole = rarest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = shingles.join(counts.hint("merge"), "shingle").select(
+        "doc_id", "n", "shingle", (F.row_number().over(rarest) - 1).alias("pos"), F.count("*").over(whole).alias("shared"))
+    alone = F.col("n") - F.col("shared")  # shingles that no other text has come first
+    first = F.floor(F.col("n") * (1 - least) + 1e-6) + 1 - alone
+    rare = ranked.where(F.col("pos") < first).select("doc_id", "n", (F.col("shared") - F.col("pos")).alias("rest"), "shingle")
     return stored(rare, "rare_shingles")
 
 
@@ -291,7 +295,8 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     group; rows that repeat an id and its text are one document.  An empty table
     gives an empty result, and texts of any length are compared whole.
     """
-    return result_of(lambda: _near_copies(docs, least), "near_copies")
+    with batches_of(docs.sparkSession, BATCH):
+        return result_of(lambda: _near_copies(docs, least), "near_copies")
 
 
 def _near_copies(docs: DataFrame, least: float) -> DataFrame:

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripwire.llm import (mixing, near_text, packing, plane_files, privacy, queries, toxicity,
-                          vectors, warc, web_text)
+from tripwire.llm import (mixing, near_text, packing, plane_files, privacy, queries, token_ids,
+                          toxicity, vectors, warc, web_text)
 from tripwire.llm.components import components
 from tripwire.llm.storage import folder, stored
 
@@ -123,6 +123,16 @@ def test_near_copies_hand_few_texts_at_once_to_python(spark, monkeypatch):
     assert max(seen) <= 512 and spark.conf.get(batch_rows) == before
 
 
+@pytest.mark.parametrize("hashes", [near_text.Shingles, toxicity.Features])
+def test_workers_free_the_words_of_an_earlier_encoding(monkeypatch, hashes):
+    monkeypatch.setattr(token_ids.SparkFiles, "get", lambda name: queries.word_tokenizer())
+    encoder = token_ids.encoder("words.json")
+    encoder.encode(["one two three"])
+    hashes()("one two three")
+    assert token_ids.encoder.cache_info().currsize == 0
+    assert token_ids.encoder("words.json").encode(["one two three"]) == encoder.encode(["one two three"])
+
+
 def test_near_copies_in_a_large_family_of_texts(spark):
     # Made-up letters of one form: 0.75 alike, and each second one 0.81 like the one before it.
     rng = np.random.default_rng(4)

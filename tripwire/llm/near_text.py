@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwire.llm import token_ids
 from tripwire.llm.components import components
 from tripwire.llm.storage import batches_of, result_of, stored
 
@@ -55,6 +56,7 @@ class Shingles:
     """Hashes of the shingles of texts; a text of fewer than five words is one shingle."""
 
     def __init__(self) -> None:
+        token_ids.forget()  # what this worker still keeps of texts it encoded earlier
         self.hashes: dict[str, int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:

@@ -114,6 +114,15 @@ def encoder(file_name: str) -> TextEncoder:
         return TextEncoder(f.read())
 
 
+def forget() -> None:
+    """Free the encoders that this worker keeps, with their words.
+
+    Spark uses a worker again for later jobs.  Those that don't encode texts call
+    this, as the kept words can take hundreds of MB.
+    """
+    encoder.cache_clear()
+
+
 def ship(spark, tokenizer_path: str) -> str:
     """Send the tokenizer file to every executor; returns the name to open it by."""
     spark.sparkContext.addFile(tokenizer_path)

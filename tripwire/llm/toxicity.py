@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwire.llm import token_ids
 from tripwire.llm.storage import stored
 
 DIMENSIONS = 1 << 20
@@ -33,6 +34,7 @@ class Features:
     """The coordinates of a text, each once."""
 
     def __init__(self) -> None:
+        token_ids.forget()  # what this worker still keeps of texts it encoded earlier
         self.hashes: dict[str, int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
